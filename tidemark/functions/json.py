@@ -83,3 +83,35 @@ def is_present(doc: Column, path: str) -> Column:
     """True when the path exists and does not hold JSON null."""
     kind = json_type(doc, path)
     return kind.isNotNull() & (kind != "VOID")
+
+
+def indented_json(text: Column) -> Column:
+    """Indent JSON text (two spaces, key order kept); null when it does not parse.
+
+    Spark renders variants and structs compactly only, so this one step is an
+    Arrow-batched pandas UDF; callers apply it only to rows already known to
+    hold a JSON object.  The function is a closure so that it ships to the
+    Python workers by value.
+    """
+    from pyspark.sql.functions import pandas_udf
+
+    def indent_batch(texts):
+        import json as _json
+
+        import pandas as pd
+
+        def indent(value):
+            if value is None:
+                return None
+            stripped = value.rstrip()
+            candidates = [value] + ([stripped[:-1]] if stripped.endswith("}") else [])
+            for candidate in candidates:
+                try:
+                    return _json.dumps(_json.loads(candidate), indent=2, ensure_ascii=False)
+                except ValueError:
+                    continue
+            return None
+
+        return pd.Series([indent(v) for v in texts], dtype=object)
+
+    return pandas_udf(indent_batch, "string")(text)
