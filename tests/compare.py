@@ -36,6 +36,8 @@ def _norm(v):
         return ("bin", bytes(v))
     if v is None:
         return ("null", None)
+    if isinstance(v, dict):
+        return ("list", tuple(_norm(x) for x in v.values()))
     if isinstance(v, (list, tuple)):
         return ("list", tuple(_norm(x) for x in v))
     return ("str", str(v))
