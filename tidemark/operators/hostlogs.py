@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import squeeze_spaces, strip_suffix
+from tidemark.functions.text import squeeze_spaces, strip_suffix, trim_whitespace
 from tidemark.functions.time import log_prefix_time
 
 # Column names of one vmstat sample line, in order.
@@ -34,7 +34,7 @@ def with_tool(lines: DataFrame) -> DataFrame:
 
 
 def _fields(lines: DataFrame) -> DataFrame:
-    rest = F.trim(F.substring(F.col("line"), 21, 1 << 30))
+    rest = trim_whitespace(F.substring(F.col("line"), 21, 1 << 30))
     return lines.withColumn("_rest", rest).withColumn(
         "fields", F.filter(F.split(F.col("_rest"), r"\s+", -1), lambda t: t != "")
     )
