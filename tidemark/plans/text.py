@@ -86,3 +86,23 @@ TUMBLING_WINDOW_WORD_COUNTS_SQL = _TOKENS + """
 SELECT time_bucket(INTERVAL 15 MINUTE, ts AT TIME ZONE 'UTC') AS window_start, word, count(*) AS count
 FROM t WHERE ts IS NOT NULL GROUP BY ALL
 """
+
+
+def sliding_word_counts_by_arrival(
+    spark: SparkSession, tables_dir: str, duration: str = "10 minutes", slide: str = "5 minutes"
+) -> DataFrame:
+    """Word counts per sliding window of arrival time (``file_time``), as one batch.
+
+    The batch twin of the streaming sliding-window count: each token counts
+    in every window that contains its line's arrival time.
+    """
+    timed = read_table(spark, tables_dir, LINES).select("file_time", "value")
+    counts = words.windowed_word_counts(timed, "file_time", duration, slide)
+    return words.flatten_window(counts).orderBy("window_start")
+
+
+SLIDING_WORD_COUNTS_BY_ARRIVAL_SQL = _TOKENS + """
+, w AS (SELECT time_bucket(INTERVAL 5 MINUTE, file_time AT TIME ZONE 'UTC') - k * INTERVAL 5 MINUTE AS ws, word
+        FROM t, range(2) r(k))
+SELECT ws AS window_start, ws + INTERVAL 10 MINUTE AS window_end, word, count(*) AS count FROM w GROUP BY ALL
+"""
