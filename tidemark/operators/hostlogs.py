@@ -93,3 +93,10 @@ def collector_filter(lines: DataFrame) -> DataFrame:
         (F.col("tool") == "top.processes") & ~F.regexp_like(F.col("line"), F.lit(TOP_IDLE))
     )
     return netstat.unionByName(top).select("line_id", "host", "tool", "line")
+
+
+def normalize_lines(lines: DataFrame, time_col: str) -> DataFrame:
+    """Squeeze runs of spaces and stamp each line with its row's time."""
+    from tidemark.functions.text import stamp_line
+
+    return lines.withColumn("line", stamp_line(squeeze_spaces(F.col("line")), F.col(time_col)))

@@ -1,0 +1,17 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only when ``df`` has at most ``limit`` rows.
+
+    The check runs a (cheap) count over the small side first; beyond the
+    limit the plain DataFrame is returned and Spark shuffles both sides.
+    """
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df

@@ -112,3 +112,18 @@ d AS (SELECT *, CASE WHEN regexp_full_match(dob, '\\d{4}-\\d{1,2}-\\d{1,2}')
                      THEN try_strptime(dob, '%Y-%m-%d')::DATE END AS birth_date FROM w)
 SELECT write_seq, _id, dob, birth_date, birth_date IS NOT NULL AS valid FROM d
 """
+
+
+def customer_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nested person-shaped documents assembled from the customer and nation tables."""
+    from tidemark.operators.documents import customer_documents as build
+
+    return build(read_table(spark, tables_dir, "customer"), read_table(spark, tables_dir, "nation"))
+
+
+CUSTOMER_DOCUMENTS_SQL = """
+SELECT CAST(c_custkey AS VARCHAR) AS _id, c_name AS first_name,
+       CASE WHEN c_mktsegment IS NOT NULL THEN [lower(c_mktsegment)] END AS interests,
+       {'city': n_name, 'street': NULL::VARCHAR, 'Pin': CAST(c_nationkey AS INTEGER)} AS address, c_acctbal AS balance
+FROM customer LEFT JOIN nation ON c_nationkey = n_nationkey
+"""
