@@ -175,3 +175,21 @@ UNION ALL
 SELECT 'chat-render', '/srv/chat:room_general', 0, 1000000001, NULL
 WHERE NOT EXISTS (SELECT 1 FROM cc WHERE (group_id, topic, "partition") = ('chat-render', '/srv/chat:room_general', 0))
 """
+
+
+def cursor_lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every commit, records already produced to its partition but not yet consumed."""
+    return ops.pending_at_commits(records(spark, tables_dir), commits(spark, tables_dir)).select(
+        "commit_id", "group_id", "topic", "partition", "committed_at", "committed_offset", "pending"
+    )
+
+
+CURSOR_LAG_HISTORY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM cursor_commits),
+r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_records)
+SELECT c.commit_id, c.group_id, c.topic, c."partition", c.committed_at AT TIME ZONE 'UTC' AS committed_at,
+       c.committed_offset, count(r.topic) AS pending
+FROM c LEFT JOIN r ON r.topic = c.topic AND r."partition" = c."partition"
+  AND r."offset" >= c.committed_offset AND r."timestamp" <= c.committed_at
+GROUP BY ALL
+"""

@@ -86,8 +86,19 @@ def kafka_record_stream(
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record: archived exact copies share ``(topic, partition, offset)``."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per record: archived exact copies share ``(topic, partition, offset)``.
+
+    Copies are exact, so rows equal in the record key are equal in every
+    column and a plain ``distinct`` of the projected columns keeps one row
+    per record.  Unlike ``dropDuplicates`` on a key subset (``first()`` of
+    string and binary columns, planned as a sort-based aggregate), it runs
+    as a hash aggregate with a map-side step that drops copies before the
+    shuffle.  Project the needed columns, key included, before calling it.
+    """
+    missing = [c for c in RECORD_KEY if c not in records.columns]
+    if missing:
+        raise ValueError(f"record key columns missing from projection: {missing}")
+    return records.distinct()
 
 
 def in_topics(topics: Iterable[str]) -> Column:

@@ -58,12 +58,12 @@ def _range_filter(bounds: list) -> Column:
 
 
 def unseen_records(batch: DataFrame, target: str) -> DataFrame:
-    """Records of ``batch`` (one row each) whose key is not in ``target`` yet.
+    """Records of ``batch`` (one row each; copies are exact) whose key is not in ``target`` yet.
 
     The bounds used for pruning are one small row per topic partition
     present in the batch.
     """
-    fresh = batch.dropDuplicates(RECORD_KEY)
+    fresh = batch.distinct()
     spark = batch.sparkSession
     if not path_exists(spark, target):
         return fresh
