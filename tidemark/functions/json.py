@@ -21,10 +21,22 @@ _LEADING_BRACE = r"^[ \t\n\r]*\{"
 _TRAILING_BRACE = r"\}[ \t\n\r]*$"
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Catalyst does not share a costly subexpression between the condition and
+    the result of a ``CASE``; binding it through a one-element ``transform``
+    computes it once per row.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def _strict_single_value(text: Column) -> Column:
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(one, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return bind(
+        wrapped,
+        lambda w: F.when(F.try_variant_get(w, "$[1]", "variant").isNull(), F.try_variant_get(w, "$[0]", "variant")),
+    )
 
 
 def json_object(text: Column, allow_surplus_brace: bool = True) -> Column:
@@ -32,16 +44,27 @@ def json_object(text: Column, allow_surplus_brace: bool = True) -> Column:
 
     With ``allow_surplus_brace`` a single extra ``}`` at the end (before any
     trailing white space) is ignored when the text does not parse as is.
+    The text is parsed once per row (twice only for the surplus-brace form).
     """
-    is_object = F.regexp_like(text, F.lit(_LEADING_BRACE))
-    parsed = _strict_single_value(text)
-    if allow_surplus_brace:
-        without_brace = F.regexp_replace(text, _TRAILING_BRACE, "")
-        parsed = F.coalesce(
-            parsed,
-            F.when(F.regexp_like(text, F.lit(_TRAILING_BRACE)), _strict_single_value(without_brace)),
-        )
-    return F.when(is_object, parsed)
+
+    def parse(t: Column) -> Column:
+        parsed = _strict_single_value(t)
+        if allow_surplus_brace:
+            parsed = F.coalesce(
+                parsed,
+                F.when(
+                    F.regexp_like(t, F.lit(_TRAILING_BRACE)),
+                    _strict_single_value(F.regexp_replace(t, _TRAILING_BRACE, "")),
+                ),
+            )
+        return F.when(F.regexp_like(t, F.lit(_LEADING_BRACE)), parsed)
+
+    return bind(text, parse)
+
+
+def _field(doc: Column, path: str, check, cast: str) -> Column:
+    value = F.try_variant_get(doc, path, "variant")
+    return bind(value, lambda v: F.when(check(F.schema_of_variant(v)), F.try_variant_get(v, "$", cast)))
 
 
 def json_type(doc: Column, path: str) -> Column:
@@ -59,24 +82,25 @@ def has_field(doc: Column, path: str) -> Column:
 
 def json_integer(doc: Column, path: str) -> Column:
     """The value at ``path`` when it is a JSON integer that fits 64 bits, else null."""
-    return F.when(json_type(doc, path) == "BIGINT", F.try_variant_get(doc, path, "bigint"))
+    return _field(doc, path, lambda kind: kind == "BIGINT", "bigint")
 
 
 def json_string(doc: Column, path: str) -> Column:
     """The value at ``path`` when it is a JSON string, else null."""
-    return F.when(json_type(doc, path) == "STRING", F.try_variant_get(doc, path, "string"))
+    return _field(doc, path, lambda kind: kind == "STRING", "string")
 
 
 def json_boolean(doc: Column, path: str) -> Column:
     """The value at ``path`` when it is a JSON boolean, else null."""
-    return F.when(json_type(doc, path) == "BOOLEAN", F.try_variant_get(doc, path, "boolean"))
+    return _field(doc, path, lambda kind: kind == "BOOLEAN", "boolean")
 
 
 def json_number(doc: Column, path: str) -> Column:
     """The value at ``path`` as a double when it is a JSON number, else null."""
-    kind = json_type(doc, path)
-    numeric = (kind == "BIGINT") | kind.startswith("DECIMAL") | (kind == "DOUBLE")
-    return F.when(numeric, F.try_variant_get(doc, path, "double"))
+    def numeric(kind: Column) -> Column:
+        return (kind == "BIGINT") | kind.startswith("DECIMAL") | (kind == "DOUBLE")
+
+    return _field(doc, path, numeric, "double")
 
 
 def is_present(doc: Column, path: str) -> Column:
