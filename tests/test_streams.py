@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import datetime
+from datetime import datetime, timedelta
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
@@ -121,3 +124,32 @@ def test_batch_counts_sum_to_records_and_cursor_is_last_offset_plus_one(spark):
     assert counts.agg(F.sum("messages")).first()[0] == 4 and counts.count() == 2
     cursors = {(r.partition, r.committed_offset) for r in record_jobs.read_cursors(spark, f"{work}/out").collect()}
     assert cursors == {(0, 21), (1, 4)}
+
+
+@settings(max_examples=3, deadline=None)
+@given(
+    st.lists(
+        st.lists(st.tuples(st.integers(0, 59), st.sampled_from(["a", "b", "a b", "", "  ", "b\tc", "Émile a"])), min_size=1, max_size=6),
+        min_size=2,
+        max_size=4,
+    )
+)
+def test_stream_equals_batch_when_nothing_is_late(spark, batches):
+    from tidemark.operators import words
+
+    work = _folder(spark)
+    rows_all, minute = [], 0
+    for i, batch in enumerate(batches):
+        rows = []
+        for step, text in sorted(batch):
+            minute += step
+            rows.append((text, datetime(2026, 2, 2) + timedelta(minutes=minute)))
+        rows_all += rows
+        _land(spark, f"{work}/landing", i, rows, "value string, ts timestamp")
+    line_jobs.event_time_word_counts(spark, f"{work}/landing", f"{work}/out", f"{work}/ck", mode="update", state_partitions=2)
+    streamed = sorted(tuple(r) for r in line_jobs.read_updates(spark, f"{work}/out").collect())
+    batch_df = spark.createDataFrame(rows_all, "value string, ts timestamp")
+    batched = sorted(
+        tuple(r) for r in words.flatten_window(words.windowed_word_counts(batch_df, "ts", "10 minutes"), with_end=False).collect()
+    )
+    assert streamed == batched
