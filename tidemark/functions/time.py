@@ -24,11 +24,6 @@ def log_prefix_time(line: Column) -> Column:
     )
 
 
-def epoch_millis_to_timestamp(ms: Column) -> Column:
-    """Epoch milliseconds to a timestamp."""
-    return F.timestamp_millis(ms)
-
-
 def millis_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in whole milliseconds, truncated toward zero."""
     micros = F.unix_micros(later) - F.unix_micros(earlier)
