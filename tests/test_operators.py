@@ -69,3 +69,20 @@ def test_heartbeat_stream_emits_json_ticks(spark):
     row = spark.table("ticks_test").select(F.col("value").cast("string").alias("v"), "key").first()
     doc = json.loads(row.v)
     assert row.key is None and doc["contents"] == "tick" and doc["source"] == "probe-a" and isinstance(doc["time"], int)
+
+
+def test_publish_numbers_each_partition_from_its_first_offset(spark):
+    from tidemark.operators.publishing import publish
+
+    df = spark.createDataFrame([(f"m{i}", f"k{i % 4}") for i in range(50)], "v string, k string").repartition(5)
+    df = df.persist()
+    for keyed in (False, True):
+        first = spark.createDataFrame([(1, 100)], "partition int, first_offset bigint")
+        out = publish(df, "/t:x", 3, F.col("v"), key=F.col("k") if keyed else None, first_offsets=first).collect()
+        assert sorted(r.value.decode() for r in out) == sorted(f"m{i}" for i in range(50))
+        by_partition = {}
+        for r in out:
+            by_partition.setdefault(r.partition, []).append(r.offset)
+        for p, offsets_ in by_partition.items():
+            start = 100 if p == 1 else 0
+            assert sorted(offsets_) == list(range(start, start + len(offsets_)))

@@ -181,3 +181,24 @@ FROM (VALUES ('telemetry_eu', '/srv/fleet:telemetry_eu'), ('alerts', '/srv/fleet
              ('/srv/chat:room_ops', '/srv/chat:room_ops'), ('nosuch', '/srv/fleet:nosuch')) w(name, topic)
 LEFT JOIN r ON r.topic = w.topic GROUP BY w.name, w.topic
 """
+
+PUBLISH_TOPIC, PUBLISH_PARTITIONS = "/srv/load:bench_replica", 3
+
+
+def publish_text_lines(
+    spark: SparkSession, tables_dir: str, topic: str = PUBLISH_TOPIC, partitions: int = PUBLISH_PARTITIONS,
+    out_path: str | None = None,
+) -> DataFrame:
+    """Publish every text line as an unkeyed message of a topic and read the records back.
+
+    The line's arrival time is the producer time; offsets start at 0 in each
+    of the topic's partitions (or continue a record folder's records).
+    """
+    from tidemark.operators.publishing import publish
+    from tidemark.session import work_dir
+
+    out = out_path or work_dir(spark, "published")
+    lines = read_table(spark, tables_dir, "timed_lines").select("value", "file_time")
+    published = publish(lines, topic, partitions, F.col("value"), timestamp=F.col("file_time"))
+    published.write.mode("errorifexists").partitionBy("topic").parquet(out)
+    return spark.read.parquet(out).select("key", "value", "topic", "partition", "offset", "timestamp")
