@@ -62,3 +62,16 @@ def test_nested_document_fields(spark):
     )
     row = doc.select(json_string(F.col("d"), "$.address.city").alias("city"), json_string(F.col("d"), "$.address.pin").alias("pin")).first()
     assert row.city == "milpitas" and row.pin is None  # paths are case-sensitive
+
+
+def test_rendered_times_are_utc_in_any_session_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        test_chat_rendering_of_a_timer_message(spark)
+        from tidemark.functions.time import format_utc
+
+        df = spark.createDataFrame([(datetime(2026, 2, 2, 1, 2, 3, tzinfo=timezone.utc),)], "ts timestamp")
+        assert df.select(format_utc(F.col("ts"), "dd/MM/yyyy HH:mm:ss").alias("s")).first().s == "02/02/2026 01:02:03"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -30,3 +30,8 @@ def millis_between(later: Column, earlier: Column) -> Column:
     return F.when(micros >= 0, F.floor(micros / F.lit(1000))).otherwise(
         -F.floor(-micros / F.lit(1000))
     ).cast("bigint")
+
+
+def format_utc(ts: Column, pattern: str) -> Column:
+    """Render a timestamp's UTC wall-clock time, whatever the session time zone."""
+    return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts), pattern)
