@@ -55,6 +55,7 @@ def test_split_whitespace_runs(spark):
     assert got == [["a", "b", "c"], [], None]
 
 
+# Made-up payloads for these tests, some deliberately broken.
 JSON_CASES = [
     ('{"a":1}', True),
     ('{"a":1}}', True),  # one surplus brace is accepted
@@ -95,6 +96,7 @@ def test_json_field_types_are_checked(spark):
     assert (row.i, row.s_as_int, row.d_as_int, row.n_as_int, row.s, row.i_as_str) == (5, None, None, None, "5", None)
 
 
+# Byte strings made up for this test, several deliberately invalid.
 UTF8_CASES = [b"abc", b"", b"\xc0\xaf", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"\xe2\x82", b"a\xffb", "é😀".encode()]
 
 
