@@ -197,36 +197,19 @@ def encoding_report(records: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_keys(records: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct non-null keys per topic and hour.
-
-    Large groups use HyperLogLog++ sketches, merged map-side, so memory per
-    group is fixed by ``rsd`` whatever the number of keys.  Spark's sketch
-    has no sparse mode, so for a handful of keys a single register
-    collision is already a large relative error; groups estimated below
-    ``exact_below`` keys are therefore counted exactly, which touches at
-    most ``exact_below`` keys per such group.
+def approx_distinct_keys(records: DataFrame, lg_k: int = 15) -> DataFrame:
+    """Estimated distinct non-null keys per topic and hour, in one pass.
+
+    Uses Apache DataSketches HLL sketches (``hll_sketch_agg``), merged
+    map-side: memory per group is bounded by ``2**lg_k`` registers however
+    many keys a group holds.  While a group is small the sketch keeps a list
+    of hashed coupons, so small counts come out exact in practice; large
+    ones have a relative standard error of about ``1.04 / sqrt(2**lg_k)``
+    (0.6% at the default).  The sketches merge, so hourly estimates can be
+    rolled up with ``hll_union_agg``.
     """
-    recs = distinct_records(records.select(*RECORD_KEY, "key", "timestamp")).select(
-        "topic", F.date_trunc("hour", "timestamp").alias("hour"), "key"
-    )
-    estimates = recs.groupBy("topic", "hour").agg(
+    recs = distinct_records(records.select(*RECORD_KEY, "key", "timestamp"))
+    return recs.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("key", rsd).alias("estimate"),
-    )
-    small = estimates.where(F.col("estimate") < exact_below).select("topic", "hour")
-    exact = (
-        recs.join(small, ["topic", "hour"], "left_semi")
-        .where(F.col("key").isNotNull())
-        .groupBy("topic", "hour")
-        .agg(F.countDistinct("key").alias("exact"))
-    )
-    small_exact = small.join(exact, ["topic", "hour"], "left").select(
-        "topic", "hour", F.coalesce("exact", F.lit(0)).alias("exact")
-    )
-    return estimates.join(small_exact, ["topic", "hour"], "left").select(
-        "topic",
-        "hour",
-        "records",
-        F.coalesce("exact", "estimate").cast("double").alias("distinct_keys"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)).cast("double").alias("distinct_keys"),
     )

@@ -152,7 +152,7 @@ def invalid_utf8_value_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def approx_distinct_keys_per_topic_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct message keys per topic and hour (HyperLogLog++)."""
+    """Estimated distinct message keys per topic and hour (mergeable HLL sketches)."""
     return ops.approx_distinct_keys(records(spark, tables_dir))
 
 
