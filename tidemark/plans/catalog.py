@@ -14,7 +14,7 @@ EMPLOYEE = "employee"
 
 # Headcount, active staff and salary totals per department.
 EMPLOYEE_BY_DEPARTMENT_SQL = """
-SELECT dept, count(*) AS headcount, count_if(active) AS active_count,
+SELECT dept, count(*) AS headcount, CAST(count_if(active) AS BIGINT) AS active_count,
        CAST(sum(salary) AS DECIMAL(22, 2)) AS total_salary, avg(CAST(salary AS DOUBLE)) AS avg_salary
 FROM employee GROUP BY dept
 """

@@ -31,7 +31,7 @@ def host_log_volume_by_tool(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 HOST_LOG_VOLUME_BY_TOOL_SQL = _TOOL + """
 SELECT host, tool, count(*) AS lines, count(*) FILTER (WHERE line = '') AS empty_lines,
-       count(*) FILTER (WHERE line <> '' AND pt IS NULL) AS unprefixed_lines, sum(octet_length(encode(line))) AS bytes
+       count(*) FILTER (WHERE line <> '' AND pt IS NULL) AS unprefixed_lines, CAST(sum(octet_length(encode(line))) AS BIGINT) AS bytes
 FROM t GROUP BY ALL
 """
 

@@ -87,7 +87,7 @@ def topic_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 TOPIC_SUMMARY_REPORT_SQL = _CURRENT + """
 , r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records),
 s AS (SELECT topic, count(DISTINCT "partition") AS active_partitions, count(*) AS messages,
-             sum(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0)) AS logical_bytes
+             CAST(sum(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0)) AS BIGINT) AS logical_bytes
       FROM r GROUP BY topic),
 p AS (SELECT topic, "partition", max("offset") AS po FROM topic_records GROUP BY ALL),
 l AS (SELECT cc.topic, count(DISTINCT group_id) AS consumers,

@@ -53,7 +53,7 @@ t AS (
 )
 SELECT a.topic, a."partition", a.records, a.distinct_keys, t.top_key, t.top_key_records,
        coalesce(t.top_key_records / a.records, 0.0) AS top_key_share
-FROM (SELECT topic, "partition", sum(n) AS records, count(key) AS distinct_keys FROM k GROUP BY ALL) a
+FROM (SELECT topic, "partition", CAST(sum(n) AS BIGINT) AS records, count(key) AS distinct_keys FROM k GROUP BY ALL) a
 LEFT JOIN t USING (topic, "partition")
 """
 
@@ -65,7 +65,8 @@ def topic_hourly_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 TOPIC_HOURLY_THROUGHPUT_SQL = _DISTINCT + """
 SELECT topic, date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS hour, count(*) AS records,
-       sum(coalesce(octet_length(key), 0)) AS key_bytes, sum(coalesce(octet_length(value), 0)) AS value_bytes,
+       CAST(sum(coalesce(octet_length(key), 0)) AS BIGINT) AS key_bytes,
+       CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS value_bytes,
        count(key) AS keyed
 FROM r GROUP BY ALL
 """
@@ -79,7 +80,7 @@ def partition_size_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 PARTITION_SIZE_REPORT_SQL = _DISTINCT + """
 , c AS (SELECT topic, CAST(p AS INTEGER) AS "partition" FROM topic_catalog, range(partitions) t(p)),
 s AS (SELECT topic, "partition", count(*) AS records,
-             sum(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0)) AS bytes,
+             CAST(sum(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0)) AS BIGINT) AS bytes,
              min("timestamp" AT TIME ZONE 'UTC') AS first_ts, max("timestamp" AT TIME ZONE 'UTC') AS last_ts
       FROM r GROUP BY ALL)
 SELECT coalesce(c.topic, s.topic) AS topic, coalesce(c."partition", s."partition") AS "partition",
@@ -140,7 +141,8 @@ def redelivered_record_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 REDELIVERED_RECORD_REPORT_SQL = """
 WITH c AS (SELECT topic, "partition", "offset", count(*) AS n FROM topic_records GROUP BY ALL)
-SELECT topic, "partition", sum(n) AS rows, count(*) AS records, sum(n) - count(*) AS duplicate_rows,
+SELECT topic, "partition", CAST(sum(n) AS BIGINT) AS rows, count(*) AS records,
+       CAST(sum(n) - count(*) AS BIGINT) AS duplicate_rows,
        count(*) FILTER (WHERE n > 1) AS duplicated_records
 FROM c GROUP BY ALL
 """
