@@ -86,3 +86,26 @@ def test_publish_numbers_each_partition_from_its_first_offset(spark):
         for p, offsets_ in by_partition.items():
             start = 100 if p == 1 else 0
             assert sorted(offsets_) == list(range(start, start + len(offsets_)))
+
+
+def test_retention_overdue_counts_records_past_the_horizon(spark):
+    from tidemark.operators.topics import retention_overdue
+
+    recs = spark.createDataFrame(
+        [
+            (None, b"abc", "/s:a", 0, 1, datetime(2026, 2, 1, 0)),  # 48 h before the newest: overdue at 24 h
+            (None, b"abc", "/s:a", 0, 1, datetime(2026, 2, 1, 0)),  # an archived copy counts once
+            (None, b"de", "/s:a", 0, 2, datetime(2026, 2, 2, 1)),
+            (b"k", b"x", "/s:a", 1, 7, datetime(2026, 2, 3, 0)),
+            (None, b"v", "/s:b", 0, 1, datetime(2020, 1, 1)),  # unlimited retention
+            (None, b"v", "/s:b", 0, 2, datetime(2026, 2, 3)),
+        ],
+        RECORD_SCHEMA,
+    )
+    catalog = spark.createDataFrame(
+        [("/s:a", 2, 24), ("/s:b", 1, None)], "topic string, partitions int, retention_hours int"
+    )
+    got = {r.topic: r for r in retention_overdue(recs, catalog).collect()}
+    assert (got["/s:a"].records, got["/s:a"].overdue_records, got["/s:a"].overdue_bytes) == (3, 1, 3)
+    assert got["/s:a"].oldest_overdue == datetime(2026, 2, 1, 0)
+    assert (got["/s:b"].records, got["/s:b"].overdue_records, got["/s:b"].overdue_bytes) == (2, 0, 0)

@@ -213,3 +213,27 @@ def approx_distinct_keys(records: DataFrame, lg_k: int = 15) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)).cast("double").alias("distinct_keys"),
     )
+
+
+def retention_overdue(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Records held beyond their topic's retention, per topic.
+
+    A record is overdue when its timestamp is more than ``retention_hours``
+    before the newest record of its topic; topics with unlimited retention
+    (null hours) have none.  One row per catalog topic with records.
+    """
+    recs = distinct_records(records.select(*RECORD_KEY, "timestamp", "key", "value"))
+    newest = recs.groupBy("topic").agg(F.max("timestamp").alias("newest"))
+    limits = catalog.select("topic", "retention_hours")
+    horizon = F.col("newest") - F.make_dt_interval(hours=F.col("retention_hours"))
+    marked = recs.join(newest, "topic").join(limits, "topic").withColumn(
+        "overdue", F.col("retention_hours").isNotNull() & (F.col("timestamp") < horizon)
+    )
+    return marked.groupBy("topic", "retention_hours").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("overdue").alias("overdue_records"),
+        F.coalesce(
+            F.sum(F.when(F.col("overdue"), byte_length(F.col("key")) + byte_length(F.col("value")))), F.lit(0)
+        ).cast("bigint").alias("overdue_bytes"),
+        F.min(F.when(F.col("overdue"), F.col("timestamp"))).alias("oldest_overdue"),
+    )

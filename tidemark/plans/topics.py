@@ -204,3 +204,21 @@ def publish_text_lines(
     published = publish(lines, topic, partitions, F.col("value"), timestamp=F.col("file_time"))
     published.write.mode("errorifexists").partitionBy("topic").parquet(out)
     return spark.read.parquet(out).select("key", "value", "topic", "partition", "offset", "timestamp")
+
+
+def retention_overdue_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records the archive holds beyond each topic's retention, counted per topic."""
+    return ops.retention_overdue(records(spark, tables_dir), read_table(spark, tables_dir, "topic_catalog"))
+
+
+RETENTION_OVERDUE_RECORDS_SQL = _DISTINCT + """
+, n AS (SELECT topic, max("timestamp") AS newest FROM r GROUP BY topic),
+m AS (SELECT r.*, c.retention_hours,
+             c.retention_hours IS NOT NULL AND r."timestamp" < n.newest - to_hours(c.retention_hours) AS overdue
+      FROM r JOIN n USING (topic) JOIN topic_catalog c USING (topic))
+SELECT topic, retention_hours, count(*) AS records, count(*) FILTER (WHERE overdue) AS overdue_records,
+       CAST(coalesce(sum(CASE WHEN overdue THEN coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0) END), 0) AS BIGINT)
+         AS overdue_bytes,
+       min(CASE WHEN overdue THEN "timestamp" AT TIME ZONE 'UTC' END) AS oldest_overdue
+FROM m GROUP BY topic, retention_hours
+"""
