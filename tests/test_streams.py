@@ -154,3 +154,19 @@ def test_stream_equals_batch_when_nothing_is_late(spark, batches):
         tuple(r) for r in words.flatten_window(words.windowed_word_counts(batch_df, "ts", "10 minutes"), with_end=False).collect()
     )
     assert streamed == batched
+
+
+def test_compaction_keeps_every_record_in_fewer_sorted_files(spark):
+    work = _folder(spark)
+    for i in range(6):
+        _land(spark, f"{work}/landing", i, [_record("/s:t", 0, 100 - i), _record("/s:t", 1, i), _record("/s:u", 0, i)], RECORD_SCHEMA)
+    record_jobs.archive_records(record_stream(spark, f"{work}/landing", max_files_per_trigger=1), f"{work}/archive", f"{work}/ck")
+    record_jobs.compact_archive(spark, f"{work}/archive", f"{work}/compact", files=2)
+    before = sorted(tuple(r) for r in record_jobs.read_archive(spark, f"{work}/archive").collect())
+    after = sorted(tuple(r) for r in record_jobs.read_archive(spark, f"{work}/compact").collect())
+    assert before == after and len(after) == 18
+
+    def data_files(root):
+        return [f for _, _, fs in os.walk(root) for f in fs if f.endswith(".parquet")]
+
+    assert len(data_files(f"{work}/compact")) < len(data_files(f"{work}/archive"))
