@@ -19,6 +19,7 @@ def _lines(spark, path: str, fmt: str):
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """Argument parser with one sub-command per batch job."""
     parser = argparse.ArgumentParser(prog="tidemark.cli", description="tidemark batch jobs")
     sub = parser.add_subparsers(dest="job", required=True)
 
@@ -51,6 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one batch job from the command line; returns the exit status."""
     args = build_parser().parse_args(argv)
     from tidemark.session import build_session
 

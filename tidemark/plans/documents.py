@@ -22,6 +22,7 @@ WITH cur AS (
 
 
 def writes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person write log of a table folder."""
     return read_table(spark, tables_dir, WRITES)
 
 

@@ -21,6 +21,7 @@ WITH t AS (
 
 
 def host_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gathered host log lines of a table folder."""
     return read_table(spark, tables_dir, LINES)
 
 

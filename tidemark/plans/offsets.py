@@ -28,6 +28,7 @@ WITH cc AS (
 
 
 def commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cursor commit log of a table folder."""
     return read_table(spark, tables_dir, COMMITS)
 
 

@@ -26,6 +26,7 @@ WITH p AS (
 
 
 def sensor_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed sensor lines of a table folder."""
     return read_table(spark, tables_dir, LINES)
 
 

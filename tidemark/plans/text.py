@@ -23,6 +23,7 @@ WITH t AS (
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``value`` column of the timed text lines of a table folder."""
     return read_table(spark, tables_dir, LINES).select("value")
 
 

@@ -22,6 +22,7 @@ WITH r AS (
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic record archive of a table folder."""
     return read_table(spark, tables_dir, RECORDS)
 
 

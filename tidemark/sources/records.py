@@ -102,6 +102,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def in_topics(topics: Iterable[str]) -> Column:
+    """Filter for an explicit list of topic names (a subscription)."""
     return F.col("topic").isin(list(topics))
 
 
@@ -114,6 +115,7 @@ def topic_matches(pattern: str) -> Column:
 
 
 def topic_has_prefix(prefix: str) -> Column:
+    """Filter for topics whose name starts with ``prefix`` (for example one stream)."""
     return F.col("topic").startswith(prefix)
 
 
