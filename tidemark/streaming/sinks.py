@@ -46,32 +46,38 @@ def write_batch(df: DataFrame, path: str, run: str, batch_id: int, partition_by:
     )
 
 
+MAX_TOPIC_BOUNDS = 500
+
+
 def _range_filter(bounds: list) -> Column:
+    """Prune a target read to the batch's topics and offset ranges.
+
+    One clause per topic (offsets bounded across its partitions), so the
+    expression grows with topics, not partitions; beyond
+    ``MAX_TOPIC_BOUNDS`` topics, a topic list and one overall offset range.
+    """
+    topics = sorted(r["topic"] for r in bounds)
+    if len(bounds) > MAX_TOPIC_BOUNDS:
+        lo = min(r["lo"] for r in bounds)
+        hi = max(r["hi"] for r in bounds)
+        return F.col("topic").isin(topics) & F.col("offset").between(lo, hi)
     cond = F.lit(False)
     for row in bounds:
-        cond = cond | (
-            (F.col("topic") == row["topic"])
-            & (F.col("partition") == row["partition"])
-            & F.col("offset").between(row["lo"], row["hi"])
-        )
+        cond = cond | ((F.col("topic") == row["topic"]) & F.col("offset").between(row["lo"], row["hi"]))
     return cond
 
 
 def unseen_records(batch: DataFrame, target: str) -> DataFrame:
     """Records of ``batch`` (one row each; copies are exact) whose key is not in ``target`` yet.
 
-    The bounds used for pruning are one small row per topic partition
-    present in the batch.
+    The bounds used for pruning are one small row per topic present in the
+    batch.
     """
     fresh = batch.distinct()
     spark = batch.sparkSession
     if not path_exists(spark, target):
         return fresh
-    bounds = (
-        fresh.groupBy("topic", "partition")
-        .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-        .collect()
-    )
+    bounds = fresh.groupBy("topic").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
     if not bounds:
         return fresh
     seen = (
