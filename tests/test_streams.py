@@ -170,3 +170,18 @@ def test_compaction_keeps_every_record_in_fewer_sorted_files(spark):
         return [f for _, _, fs in os.walk(root) for f in fs if f.endswith(".parquet")]
 
     assert len(data_files(f"{work}/compact")) < len(data_files(f"{work}/archive"))
+
+
+def test_topic_folder_streams_read_only_their_topics(spark):
+    from tidemark.sources.records import archive_topic_stream
+
+    work = _folder(spark)
+    _land(spark, f"{work}/landing", 0, RECORDS_A + RECORDS_B, RECORD_SCHEMA)
+    record_jobs.archive_records(record_stream(spark, f"{work}/landing"), f"{work}/archive", f"{work}/ck")
+    for topics, expected in ((["/s:t"], 3), (["/s:t", "/s:u"], 4)):
+        out = f"{work}/audit-{len(topics)}"
+        record_jobs.audit_to_files(
+            archive_topic_stream(spark, f"{work}/archive", topics, max_files_per_trigger=1), out, f"{out}-ck"
+        )
+        rows = spark.read.parquet(out).collect()
+        assert len(rows) == expected and {r.topic for r in rows} == set(topics)

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +60,43 @@ def record_stream(
     return reader.parquet(folder)
 
 
+def _topic_folders(spark: SparkSession, archive: str) -> dict[str, str]:
+    """Topic name to folder path for the ``topic=...`` folders of an archive."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(archive)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = {}
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("topic="):
+                folders[unquote(name[len("topic="):])] = status.getPath().toString()
+    return folders
+
+
+def archive_topic_stream(
+    spark: SparkSession, archive: str, topics: Iterable[str], max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream only the given topics' folders of a topic-partitioned archive.
+
+    Each topic is its own file source (so listing and rate limits cover that
+    topic's files alone); the streams are unioned.  Topics must already have
+    a folder.
+    """
+    folders = _topic_folders(spark, archive)
+    missing = [t for t in topics if t not in folders]
+    if missing:
+        raise FileNotFoundError(f"no archive folder for topics {missing}")
+    data_schema = T.StructType([f for f in RECORD_SCHEMA.fields if f.name != "topic"])
+    streams = []
+    for topic in topics:
+        reader = spark.readStream.schema(data_schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        streams.append(reader.parquet(folders[topic]).withColumn("topic", F.lit(topic)).select(*RECORD_COLUMNS))
+    return reduce(DataFrame.unionByName, streams)
+
+
 def kafka_record_stream(
     spark: SparkSession,
     bootstrap_servers: str,
