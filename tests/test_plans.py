@@ -39,3 +39,24 @@ def test_no_python_evaluation_in_analytic_jobs(spark, tables):
                 payloads.chat_word_counts, payloads.telemetry_latency_percentiles):
         plan = _plan(job(spark, tables))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, job.__name__
+
+
+def _window_partitionings(plan: str) -> list[str]:
+    import re
+
+    return re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
+
+
+def test_order_dependent_jobs_split_hot_keys_into_buckets(spark, tables):
+    for job in (topics.offset_gap_report, topics.out_of_order_timestamp_report, offsets.cursor_rewind_events,
+                payloads.heartbeat_gap_detection):
+        plan = _plan(job(spark, tables))
+        row_windows = [p for p in _window_partitionings(plan) if "_seq_bucket" in p]
+        assert row_windows, job.__name__
+
+
+def test_latest_write_wins_aggregates_partially_before_the_shuffle(spark, tables):
+    from tidemark.plans import documents
+
+    plan = _plan(documents.distinct_document_field_values(spark, tables))
+    assert "partial_max_by" in plan
