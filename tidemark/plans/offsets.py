@@ -194,3 +194,31 @@ FROM c LEFT JOIN r ON r.topic = c.topic AND r."partition" = c."partition"
   AND r."offset" >= c.committed_offset AND r."timestamp" <= c.committed_at
 GROUP BY ALL
 """
+
+
+def cursor_lag_history_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending records per consumer group and topic partition at the end of each day."""
+    return ops.daily_backlog(records(spark, tables_dir), commits(spark, tables_dir))
+
+
+CURSOR_LAG_HISTORY_BY_DAY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM cursor_commits),
+r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_records),
+last_day AS (SELECT max(d) AS d FROM (
+  SELECT CAST(committed_at AT TIME ZONE 'UTC' AS DATE) AS d FROM c
+  UNION ALL SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) FROM r)),
+k AS (SELECT group_id, topic, "partition", min(CAST(committed_at AT TIME ZONE 'UTC' AS DATE)) AS first_day
+      FROM c GROUP BY ALL),
+cal AS (SELECT k.group_id, k.topic, k."partition", CAST(g.day AS DATE) AS day
+        FROM k, last_day, generate_series(k.first_day, last_day.d, INTERVAL 1 DAY) g(day)),
+cur AS (SELECT cal.*, (SELECT c.committed_offset FROM c
+                       WHERE c.group_id = cal.group_id AND c.topic = cal.topic AND c."partition" = cal."partition"
+                         AND CAST(c.committed_at AT TIME ZONE 'UTC' AS DATE) <= cal.day
+                       ORDER BY c.committed_at DESC, c.commit_id DESC LIMIT 1) AS committed_offset
+        FROM cal)
+SELECT cur.group_id, cur.topic, cur."partition", cur.day, cur.committed_offset,
+       (SELECT count(*) FROM r WHERE r.topic = cur.topic AND r."partition" = cur."partition"
+          AND r."offset" >= cur.committed_offset
+          AND r."timestamp" < (CAST(cur.day + INTERVAL 1 DAY AS TIMESTAMP) AT TIME ZONE 'UTC')) AS pending
+FROM cur
+"""
