@@ -60,3 +60,32 @@ def test_latest_write_wins_aggregates_partially_before_the_shuffle(spark, tables
 
     plan = _plan(documents.distinct_document_field_values(spark, tables))
     assert "partial_max_by" in plan
+
+
+# Jobs that write tables when called; their returned plans are plain scans.
+WRITING_JOBS = {
+    "publish_text_lines", "payload_json_quarantine", "current_cursor_table", "cursor_reset_to_offset",
+    "person_document_snapshot", "person_documents_save_and_query", "sensor_readings_validation",
+    "word_count_to_text_files", "text_lines_to_parquet", "repeated_parquet_append", "rebalance_partition_report",
+    "json_strings_to_documents", "employee_overwrite",
+}
+
+
+def test_no_job_pairs_rows_through_cross_or_nested_loop_joins(spark, tables):
+    import importlib
+    import inspect
+
+    checked = 0
+    for name in ("topics", "payloads", "offsets", "consumers", "documents", "sensors", "hostlogs", "catalog", "text"):
+        module = importlib.import_module(f"tidemark.plans.{name}")
+        for job_name, job in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(job).parameters)
+            if job.__module__ != module.__name__ or params[:2] != ["spark", "tables_dir"] or job_name in WRITING_JOBS:
+                continue
+            result = job(spark, tables)
+            if result is None:
+                continue
+            plan = _plan(result)
+            assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job_name
+            checked += 1
+    assert checked >= 45
