@@ -77,3 +77,17 @@ def test_rendered_times_are_utc_in_any_session_zone(spark):
         assert df.select(format_utc(F.col("ts"), "dd/MM/yyyy HH:mm:ss").alias("s")).first().s == "02/02/2026 01:02:03"
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_hourly_reports_use_utc_hours_in_any_session_zone(spark):
+    from tidemark.operators.topics import hourly_throughput
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        stamp = datetime(2026, 2, 2, 10, 45, tzinfo=timezone.utc)
+        recs = spark.createDataFrame([(None, b"v", "/s:t", 0, 1, stamp)], RECORD_SCHEMA)
+        hour = hourly_throughput(recs).select(F.unix_seconds("hour").alias("s")).first().s
+        assert hour == int(datetime(2026, 2, 2, 10, tzinfo=timezone.utc).timestamp())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

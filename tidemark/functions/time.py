@@ -35,3 +35,8 @@ def millis_between(later: Column, earlier: Column) -> Column:
 def format_utc(ts: Column, pattern: str) -> Column:
     """Render a timestamp's UTC wall-clock time, whatever the session time zone."""
     return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts), pattern)
+
+
+def utc_hour(ts: Column) -> Column:
+    """Start of the UTC hour holding ``ts``, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))

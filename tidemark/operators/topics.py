@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.binary import byte_length, is_valid_utf8
-from tidemark.functions.time import millis_between
+from tidemark.functions.time import millis_between, utc_hour
 from tidemark.operators.sequence import offset_bucket, with_previous, with_prior_max
 from tidemark.sources.records import RECORD_KEY, distinct_records
 
@@ -74,7 +74,7 @@ def hourly_throughput(records: DataFrame) -> DataFrame:
     """Records, key and value bytes and keyed records per topic and producer hour."""
     return (
         distinct_records(records.select(*RECORD_KEY, "key", "value", "timestamp"))
-        .groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour"))
+        .groupBy("topic", utc_hour(F.col("timestamp")).alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.sum(byte_length(F.col("key"))).alias("key_bytes"),
@@ -209,7 +209,7 @@ def approx_distinct_keys(records: DataFrame, lg_k: int = 15) -> DataFrame:
     rolled up with ``hll_union_agg``.
     """
     recs = distinct_records(records.select(*RECORD_KEY, "key", "timestamp"))
-    return recs.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    return recs.groupBy("topic", utc_hour(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
         F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)).cast("double").alias("distinct_keys"),
     )
