@@ -9,7 +9,6 @@ Ziv-Merhav estimate: phrases * log2(size of the labelled text) / characters.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -17,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tidemark.llm.textblocks import blocks, code_points, utf8
 
@@ -153,34 +153,37 @@ def learn_languages(labelled: DataFrame, sample_documents: int = 100, sample_cha
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Predict the language of every text: ``doc_id``, ``lang_pred`` and ``score``.
+    """Add ``lang_pred`` and ``score`` to all documents; existing columns of these names are replaced.
 
     Only ``text`` is read for the prediction.  ``score`` (0 to 1) is the
     relative distance of the winner to the next language; 1 if there is no
     other.  A null text, one without a letter, and any text when no language
     was learned are ``und`` with score 0.  Ties go to the first language by
-    name.  Rows with repeated or null ids are kept as they are.
+    name.  Repeated rows are judged each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
+    def predict(text: pa.Array) -> pa.Array:
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
-        for block in blocks(batches):
+        best, scores = [np.zeros(0, dtype=int)], [np.zeros(0)]
+        for block in blocks([pa.RecordBatch.from_arrays([text], ["text"])]):
             codes, offsets, letters = symbols(*utf8(block.column("text")))
-            best, score = np.full(block.num_rows, len(model.languages)), np.zeros(block.num_rows)
+            known = letters > 0 if model.languages else np.zeros(block.num_rows, dtype=bool)
             if model.languages:
                 rates = model.entropies(codes, offsets)
                 ranked = np.sort(np.column_stack([rates, np.full(len(rates), np.inf)]), axis=1)
-                best = np.where(letters > 0, rates.argmin(axis=1), len(model.languages))
-                score = np.where(letters > 0, 1 - ranked[:, 0] / ranked[:, 1], 0.0)
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score)],
-                ["doc_id", "lang_pred", "score"],
-            )
+                scores.append(np.where(known, 1 - ranked[:, 0] / np.maximum(ranked[:, 1], 1e-9), 0.0))
+                best.append(np.where(known, rates.argmin(axis=1), len(model.languages)))
+            else:
+                scores.append(np.zeros(block.num_rows))
+                best.append(np.zeros(block.num_rows, dtype=int))
+        found = pa.array(names[np.concatenate(best)], pa.string())
+        return pa.StructArray.from_arrays([found, pa.array(np.concatenate(scores))], ["lang_pred", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {id_type}, lang_pred string, score double")
+    predicted = docs.withColumn("_predicted", predict("text"))
+    return predicted.withColumns({c: F.col(f"_predicted.{c}") for c in ("lang_pred", "score")}).drop("_predicted")
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
@@ -192,4 +195,4 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     model = learn_languages(docs.where(~held_out))
-    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return identify_languages(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -6,7 +6,8 @@ passes over the line and part of one more.  A splitting tree deals these quotas
 out: from the root on, every node gives half of its blocks to its left child,
 and how many of them come from each source is a multivariate hypergeometric
 draw, so that every shard is a uniform sample of the mixture of an exact size.
-Shards then own disjoint ranges of a permutation of each source's blocks.
+Shards then own disjoint ranges of each source's permuted blocks; a document
+belongs to the shard of its first block.
 
 Everything is DataFrame and SQL expressions.  The tree works on one row per
 node with one entry per source; documents never leave their partition but for
@@ -23,9 +24,6 @@ from tidemark.llm.tables import Workspace
 
 WORD = "[^\\x20\\x09-\\x0D]+"
 
-#: Steps through a permutation of n blocks: block b stands at (STEP * b + pass) mod n.  A prime.
-STEP = 2_147_483_647
-
 
 def _hypergeometric(total: str, marked: str, drawn: str, uniform: str) -> str:
     """SQL for the number of marked items among ``drawn`` of ``total``, by inversion of ``uniform``.
@@ -125,10 +123,10 @@ def mix_sources(
     Takes ``doc_id``, ``text`` and ``source``; other columns are ignored.  Adds
     ``size`` (words), ``source_size``, ``target`` (words wanted of its source),
     ``taken`` (words taken, repeats counted) and ``draws``: an array of
-    ``shard``, ``place`` (random order inside the shard), ``first_word`` and
-    ``n_words``.  Whole passes draw whole documents; the last, partial pass
-    draws blocks of ``block_words`` words, which may cut a document, so that a
-    source misses its target by less than a block.
+    ``shard``, ``place`` (random order inside the shard) and ``n_words``.
+    Every pass draws whole documents; only the one where the last pass ends is
+    cut, after a block of ``block_words`` words, so that a source misses its
+    target by less than a block.
 
     A null or empty text has size 0 and no draws.  A null source is a source
     of its own.  Rows that repeat are separate documents.  The same rows and
@@ -164,18 +162,12 @@ def mix_sources(
     placed = sized.withColumn("inside", inside - F.col("size")).join(
         lines, F.expr("source <=> line and bucket = at")
     )
-    shard = "size(filter(ends, e -> e <= k))"
-    draws = f"""transform(filter(concat(
-        if(passes > 0 and size > 0, transform(sequence(0L, passes - 1), n -> named_struct(
-            'k', n * blocks + pmod({STEP} * (start div {block_words}) + n, blocks), 'first_word', 0L, 'n_words', size)),
-            cast(array() as array<struct<k:bigint,first_word:bigint,n_words:bigint>>)),
-        if(size > 0, transform(sequence(start div {block_words}, (start + size - 1) div {block_words}), b -> named_struct(
-            'k', if(pmod({STEP} * b + passes, blocks) < part, passes * blocks + pmod({STEP} * b + passes, blocks), -1L),
-            'first_word', greatest(0L, b * {block_words} - start),
-            'n_words', least(start + size, (b + 1) * {block_words}) - greatest(start, b * {block_words}))),
-            cast(array() as array<struct<k:bigint,first_word:bigint,n_words:bigint>>))), d -> d.k >= 0),
-        d -> transform(array(d.k), k -> named_struct('shard', {shard}, 'place', xxhash64({seed}L, k, order),
-            'first_word', d.first_word, 'n_words', d.n_words))[0])"""
+    # The documents' words inside the last, partial pass, which ends after `part` blocks of the line.
+    rest = f"least(size, part * {block_words} - start)"
+    draws = f"""transform(filter(transform(sequence(0L, passes), n -> named_struct(
+            'k', n * blocks + start div {block_words}, 'n_words', if(n < passes, size, {rest}))), d -> d.n_words > 0),
+        d -> named_struct('shard', size(filter(ends, e -> e <= d.k)), 'place', xxhash64({seed}L, d.k, order),
+            'n_words', d.n_words))"""
     return (
         placed.withColumn("start", F.col("before") + F.col("inside"))
         .withColumn("draws", F.expr(draws))
@@ -187,11 +179,11 @@ def mix_sources(
 def mixed_texts(mixture: DataFrame) -> DataFrame:
     """The texts of the mixture in shuffled order: ``shard``, ``doc_id``, ``source`` and ``text``, a row per draw.
 
-    A whole document keeps its text as it is; of a cut one, the drawn words
-    are joined by single spaces.
+    A whole document keeps its text as it is; of a cut one, the first
+    words are joined by single spaces.
     """
     words = F.filter(F.split("text", "[\\x20\\x09-\\x0D]+"), lambda w: w != "")
-    piece = F.array_join(F.slice(words, (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")), " ")
+    piece = F.array_join(F.slice(words, 1, F.col("n_words").cast("int")), " ")
     return (
         mixture.select("doc_id", "source", "text", "size", F.inline("draws"))
         .withColumn("text", F.when(F.col("n_words") == F.col("size"), F.col("text")).otherwise(piece))
