@@ -78,12 +78,21 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+class SpanHasher:
+    """64-bit hashes of spans of one byte array, equal for equal bytes wherever they stand."""
+
+    def __init__(self, data: np.ndarray):
+        up, self.down = _powers(max(20, int(len(data) + 1).bit_length()))
+        self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=self.sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, equal for equal bytes wherever they stand."""
-    up, down = _powers(max(20, int(len(data) + 1).bit_length()))
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    """The hashes of one set of spans (see :class:`SpanHasher`)."""
+    return SpanHasher(data)(starts, ends)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
