@@ -37,6 +37,9 @@ EMPTY = np.uint16(0xFFFF)
 #: How far below the threshold an estimate may lie and still be confirmed: seven standard errors.
 ESTIMATE_MARGIN = 0.25
 
+#: Size of the blocks in which the classes of one hub are compared.
+BLOCK_SHINGLES = 1_000_000
+
 #: The order in which each empty bucket looks for a filled one.
 BORROW_ORDER = np.array([np.random.default_rng(i).permutation(BUCKETS) for i in range(BUCKETS)])
 
@@ -147,6 +150,68 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent:
     )
 
 
+def _links_in_block(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        sets = table.column("shingles").combine_chunks()
+        offsets = sets.offsets.to_numpy()
+        flat = sets.values.to_numpy()[offsets[0] : offsets[-1]]
+        offsets = offsets - offsets[0]
+        values, flat = np.unique(flat, return_inverse=True)
+        sizes = np.diff(offsets)
+        searched = table.column("searched").to_numpy()
+        component = table.column("component").to_numpy()
+        marked, found = np.zeros(len(values), dtype=np.int64), []
+        for row in np.flatnonzero(searched):
+            own = flat[offsets[row] : offsets[row + 1]]
+            marked[own] = 1
+            common = np.add.reduceat(marked[flat], offsets[:-1])
+            marked[own] = 0
+            linked = 100 * common >= percent * (sizes + sizes[row] - common)
+            others = np.flatnonzero(linked & ~searched & (component != component[row]))
+            _, one_of_each = np.unique(component[others], return_index=True)
+            found += [(row, other) for other in others[one_of_each]]
+        a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
+        ids = table.column("id").combine_chunks()
+        return pa.Table.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], ["a", "b"])
+
+    return run
+
+
+def _links_within(spokes: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between classes of one hub that lie in different components.
+
+    One of the two is always outside the hub's component; only those are
+    searched for.  A hub's classes are dealt out to blocks of about
+    ``BLOCK_SHINGLES`` shingles, and every block is compared with every other,
+    so that no task holds a whole group.
+    """
+    members = spokes.union(spokes.select("hub", "hub").distinct()).join(groups, "id", "left")
+    members = members.withColumn("component", F.coalesce("component", "id")).join(
+        sets.select("id", F.size("shingles").alias("size")), "id"
+    )
+    hubs = (
+        members.groupBy("hub").agg(
+            F.count("*").alias("classes"), F.sum("size").alias("size"), F.min("component").alias("low"),
+            F.max("component").alias("high"), F.max(F.when(F.col("id") == F.col("hub"), F.col("component"))).alias("main"),
+        )
+        .where("classes > 2 and low < high")
+        .select("hub", "main", F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    )
+    placed = members.drop("size").join(hubs, "hub").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    searched = placed.where("component <> main").select(
+        "hub", "id", "component", F.lit(True).alias("searched"), F.col("own").alias("row"), every.alias("column")
+    )
+    against = placed.select(
+        "hub", "id", "component", F.lit(False).alias("searched"), every.alias("row"), F.col("own").alias("column")
+    )
+    kind = spokes.schema["id"].dataType.simpleString()
+    return (
+        searched.union(against).join(sets, "id").groupBy("hub", "row", "column")
+        .applyInArrow(_links_in_block(percent), f"a {kind}, b {kind}").distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word runs have a Jaccard similarity of ``percent`` or more.
 
@@ -161,10 +226,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     repeat an id are judged each by its own text.
 
     Equal sets fold into one class before any comparison.  In a shared band
-    every class is compared with the one that shares most bands in all; only
-    classes that this leaves in different components are then compared with
-    each other, so that a large group of near copies costs as many comparisons
-    as it has members.
+    every class is compared with the hub, the one that shares most bands in
+    all.  Classes that this leaves outside their hub's component are then
+    compared with the other classes of the same hub.
     """
     space = Workspace(docs, "near-duplicates")
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -190,7 +254,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     busy = shared.groupBy("id").agg(F.sum("members").alias("busy"))
     hubs = shared.join(busy, "id").groupBy("band").agg(F.max(F.struct("busy", "id")).alias("hub"))
     spokes = shared.join(hubs.select("band", F.col("hub.id").alias("b")), "band").where("id <> b")
-    pairs = space.save(spokes.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
+    pairs_of_hub = space.save(spokes.select("id", F.col("b").alias("hub")).distinct())
+    pairs = pairs_of_hub.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
     wanted = shared.select(F.col("id").alias("doc_id")).distinct()
     sets = space.save(
@@ -199,18 +264,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = space.save(_confirmed(pairs, sketches, sets, percent))
     groups = connected_components(links, space)
 
-    placed = shared.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = space.save(placed.join(split.where("low < high").select("band"), "band"))
-    others = apart.select("band", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    rest = (
-        apart.join(others, "band")
-        .where("component < other_component")
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-        .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
-    )
-    more = space.save(_confirmed(rest, sketches, sets, percent))
+    more = space.save(_links_within(pairs_of_hub, groups, sets, percent))
     groups = connected_components(links.union(more), space)
 
     return (
