@@ -72,6 +72,10 @@ JSON_CASES = [
     ('{"a":1,}', False),
     ("{'a':1}", False),
     ('{"a":01}', False),
+    ('{"a":1}]', False),
+    ('{"a":1}] junk', False),
+    ('{"a":1}] {"b":2}', False),
+    ('{"a":[{"b":1}]}', True),
     ('{"a":1},{"b":2}', False),
 ]
 

@@ -33,6 +33,10 @@ def bind(value: Column, body) -> Column:
 
 def _strict_single_value(text: Column) -> Column:
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    # A text with its own closing bracket after the object ends the array early, and the parser ignores what
+    # follows; as the value of a field such a text does not parse.
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    wrapped = F.when(~F.regexp_like(text, F.lit(r"\}\s*\]")) | field.isNotNull(), wrapped)
     return bind(
         wrapped,
         lambda w: F.when(F.try_variant_get(w, "$[1]", "variant").isNull(), F.try_variant_get(w, "$[0]", "variant")),

@@ -55,7 +55,7 @@ def vmstat_samples(lines: DataFrame) -> DataFrame:
     """Prefixed vmstat lines of exactly 17 unsigned integers, typed."""
     tagged = _fields(with_tool(lines).where((F.col("tool") == "vmstat") & F.col("prefix_time").isNotNull()))
     sample = tagged.where(F.regexp_like(F.col("_rest"), F.lit(r"^\d+(\s+\d+){16}$")))
-    cols = [F.col("fields")[i].cast("long").alias(name) for i, name in enumerate(VMSTAT_FIELDS)]
+    cols = [F.col("fields")[i].try_cast("long").alias(name) for i, name in enumerate(VMSTAT_FIELDS)]
     return sample.select("host", "prefix_time", *cols)
 
 

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import small_side
 from tidemark.sources.records import RECORD_COLUMNS
 
 _ROW_BITS = 33
@@ -64,7 +63,7 @@ def publish(
         starts = starts.join(first_offsets, "partition", "left").select(
             "_task", "partition", (F.col("_start") + F.coalesce("first_offset", F.lit(0))).alias("_start")
         )
-    numbered = staged.join(small_side(starts), ["_task", "partition"])
+    numbered = staged.join(starts, ["_task", "partition"])
     return numbered.select(
         "key",
         "value",

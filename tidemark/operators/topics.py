@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.binary import byte_length, is_valid_utf8
+from tidemark.functions.binary import is_valid_utf8
 from tidemark.functions.time import millis_between, utc_hour
 from tidemark.operators.sequence import offset_bucket, with_previous, with_prior_max
 from tidemark.sources.records import RECORD_KEY, distinct_records
@@ -70,16 +70,23 @@ def key_skew(records: DataFrame) -> DataFrame:
     )
 
 
+#: What the volume reports need of key and value, taken before copies are removed, so that no payload is shuffled.
+PAYLOAD_SIZES = (
+    "octet_length(coalesce(key, X'')) AS key_size", "octet_length(coalesce(value, X'')) AS value_size",
+    "key IS NOT NULL AS keyed",
+)
+
+
 def hourly_throughput(records: DataFrame) -> DataFrame:
     """Records, key and value bytes and keyed records per topic and producer hour."""
     return (
-        distinct_records(records.select(*RECORD_KEY, "key", "value", "timestamp"))
+        distinct_records(records.selectExpr(*RECORD_KEY, *PAYLOAD_SIZES, "timestamp"))
         .groupBy("topic", utc_hour(F.col("timestamp")).alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.sum(byte_length(F.col("key"))).alias("key_bytes"),
-            F.sum(byte_length(F.col("value"))).alias("value_bytes"),
-            F.count("key").alias("keyed"),
+            F.sum("key_size").alias("key_bytes"),
+            F.sum("value_size").alias("value_bytes"),
+            F.count_if("keyed").alias("keyed"),
         )
     )
 
@@ -87,11 +94,11 @@ def hourly_throughput(records: DataFrame) -> DataFrame:
 def partition_stats(records: DataFrame) -> DataFrame:
     """Per topic partition: records, logical bytes, first and last timestamp."""
     return (
-        distinct_records(records.select(*RECORD_KEY, "key", "value", "timestamp"))
+        distinct_records(records.selectExpr(*RECORD_KEY, *PAYLOAD_SIZES, "timestamp"))
         .groupBy(*PART)
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.sum(byte_length(F.col("key")) + byte_length(F.col("value"))).alias("bytes"),
+            F.sum(F.col("key_size") + F.col("value_size")).alias("bytes"),
             F.min("timestamp").alias("first_ts"),
             F.max("timestamp").alias("last_ts"),
         )
@@ -100,7 +107,7 @@ def partition_stats(records: DataFrame) -> DataFrame:
 
 def configured_partitions(catalog: DataFrame) -> DataFrame:
     """One row per configured ``(topic, partition)`` of a topic catalog."""
-    return catalog.select(
+    return catalog.where("partitions > 0").select(
         "topic",
         F.explode(F.sequence(F.lit(0), F.col("partitions") - 1)).alias("partition"),
     ).where(F.col("partition").isNotNull())
@@ -222,7 +229,7 @@ def retention_overdue(records: DataFrame, catalog: DataFrame) -> DataFrame:
     before the newest record of its topic; topics with unlimited retention
     (null hours) have none.  One row per catalog topic with records.
     """
-    recs = distinct_records(records.select(*RECORD_KEY, "timestamp", "key", "value"))
+    recs = distinct_records(records.selectExpr(*RECORD_KEY, "timestamp", *PAYLOAD_SIZES))
     newest = recs.groupBy("topic").agg(F.max("timestamp").alias("newest"))
     limits = catalog.select("topic", "retention_hours")
     horizon = F.col("newest") - F.make_dt_interval(hours=F.col("retention_hours"))
@@ -233,7 +240,7 @@ def retention_overdue(records: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.count_if("overdue").alias("overdue_records"),
         F.coalesce(
-            F.sum(F.when(F.col("overdue"), byte_length(F.col("key")) + byte_length(F.col("value")))), F.lit(0)
+            F.sum(F.when(F.col("overdue"), F.col("key_size") + F.col("value_size"))), F.lit(0)
         ).cast("bigint").alias("overdue_bytes"),
         F.min(F.when(F.col("overdue"), F.col("timestamp"))).alias("oldest_overdue"),
     )

@@ -12,8 +12,8 @@ by ``(topic, partition, offset)``.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,22 +79,19 @@ def archive_topic_stream(
 ) -> DataFrame:
     """Stream only the given topics' folders of a topic-partitioned archive.
 
-    Each topic is its own file source (so listing and rate limits cover that
-    topic's files alone); the streams are unioned.  Topics must already have
-    a folder.
+    All folders are one file source, so ``max_files_per_trigger`` limits a
+    micro-batch whatever the number of topics.  Topics must already have a
+    folder.
     """
     folders = _topic_folders(spark, archive)
     missing = [t for t in topics if t not in folders]
     if missing:
         raise FileNotFoundError(f"no archive folder for topics {missing}")
-    data_schema = T.StructType([f for f in RECORD_SCHEMA.fields if f.name != "topic"])
-    streams = []
-    for topic in topics:
-        reader = spark.readStream.schema(data_schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        streams.append(reader.parquet(folders[topic]).withColumn("topic", F.lit(topic)).select(*RECORD_COLUMNS))
-    return reduce(DataFrame.unionByName, streams)
+    names = [re.sub(r"([\\{}\[\]*?,])", r"\\\1", folders[t].rstrip("/").rsplit("/", 1)[1]) for t in topics]
+    reader = spark.readStream.schema(RECORD_SCHEMA).option("basePath", archive)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(f"{archive}/{{{','.join(names)}}}").select(*RECORD_COLUMNS)
 
 
 def kafka_record_stream(

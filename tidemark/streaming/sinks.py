@@ -46,21 +46,12 @@ def write_batch(df: DataFrame, path: str, run: str, batch_id: int, partition_by:
     )
 
 
-MAX_TOPIC_BOUNDS = 500
-
-
 def _range_filter(bounds: list) -> Column:
     """Prune a target read to the batch's topics and offset ranges.
 
     One clause per topic (offsets bounded across its partitions), so the
-    expression grows with topics, not partitions; beyond
-    ``MAX_TOPIC_BOUNDS`` topics, a topic list and one overall offset range.
+    expression grows with topics, not partitions.
     """
-    topics = sorted(r["topic"] for r in bounds)
-    if len(bounds) > MAX_TOPIC_BOUNDS:
-        lo = min(r["lo"] for r in bounds)
-        hi = max(r["hi"] for r in bounds)
-        return F.col("topic").isin(topics) & F.col("offset").between(lo, hi)
     cond = F.lit(False)
     for row in bounds:
         cond = cond | ((F.col("topic") == row["topic"]) & F.col("offset").between(row["lo"], row["hi"]))
@@ -107,8 +98,20 @@ def read_batches(spark, path: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, {RUN} string, {BATCH} bigint").parquet(path)
 
 
+def newest_run(df: DataFrame) -> DataFrame:
+    """Rows of the run that wrote last; ``df`` reads a :func:`write_batch` output.
+
+    A run with a new checkpoint numbers its batches from 0 again, so batches of
+    different runs must not be compared.
+    """
+    written = F.col("_metadata.file_modification_time")
+    run = df.select(RUN, written.alias("_written")).agg(F.max_by(RUN, "_written").alias("run")).first()["run"]
+    return df.where(F.col(RUN) == run) if run is not None else df
+
+
 def latest_batch(df: DataFrame) -> DataFrame:
     """Rows of the newest batch of a complete-mode output table."""
+    df = newest_run(df)
     newest = df.agg(F.max(BATCH).alias("m")).collect()[0]["m"]
     if newest is None:
         return df.limit(0).drop(RUN, BATCH)
@@ -116,7 +119,8 @@ def latest_batch(df: DataFrame) -> DataFrame:
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Final state of an update-mode output: the newest emitted row per key."""
+    """Final state of an update-mode output: the newest emitted row per key of the newest run."""
+    df = newest_run(df)
     value_cols = [c for c in df.columns if c not in (*keys, RUN, BATCH)]
     newest = F.max_by(F.struct(*value_cols), F.col(BATCH))
     return df.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
