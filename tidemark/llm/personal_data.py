@@ -116,7 +116,7 @@ def _disclosing_terms(found: DataFrame, docs: DataFrame, space: Workspace, discl
     suspects = space.save(together.join(holders, "value"))
     total = docs.select(F.count("*").alias("n")).first()["n"]
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    known = words.join(suspects.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    known = words.groupBy("term").agg(F.count("*").alias("n_term"))
     told = F.log(total * F.col("n_both") / (F.col("n_value") * F.col("n_term")))
     return space.save(
         suspects.join(known, "term").where(told >= disclosure * F.log(total / F.col("n_value"))).where(F.col("n_value") < total)
