@@ -104,7 +104,8 @@ def license_statements(docs: DataFrame) -> DataFrame:
     marked = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     places = marked.select("row", "text").mapInArrow(_positions, "row long, run long, word long")
     sizes = F.when(F.col("word") == -1, F.col("run"))
-    templates = _templates(docs.sparkSession)
+    # The templates are the constants above, a few hundred rows whatever the corpus.
+    templates = F.broadcast(_templates(docs.sparkSession))
     hits = places.join(templates, (F.col("run") == F.col("template_run")) & (F.col("word") >= 0), "left").where(
         F.col("template").isNotNull() | (F.col("word") == -1)
     )
