@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
 
+from tidemark.llm.tables import Workspace
 from tidemark.llm.textblocks import blocks, shingle_sets
 
 SHINGLE_WORDS = 5
@@ -65,22 +66,23 @@ def _shingles(text: pa.Array) -> pa.Array:
     return pa.array([s.view(np.int64) for s in _sets(text)], pa.list_(pa.int64()))
 
 
-def similar_pairs(docs: DataFrame, percent: int = 80) -> DataFrame:
+def similar_pairs(docs: DataFrame, percent: int = 80, prints: DataFrame | None = None) -> DataFrame:
     """Documents and the earliest document that shares a band with them: (a, b, similarity), a < b.
 
     Needs ``doc_id`` and ``text``.  Pairs are compared on their full sets and
     returned from a similarity of ``percent`` on.  Texts without words, null
-    ids and repeated ids pair with nothing of their own.
+    ids and repeated ids pair with nothing of their own.  ``prints`` may give
+    ready fingerprints (``doc_id`` and hexadecimal ``fingerprint``).
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null")
-    signed = texts.select("doc_id", F.hex(fingerprint("text")).alias("print")).where(F.col("print") != "FF" * 2 * FUNCTIONS)
-    width = 4 * BAND
-    bands = signed.select(
-        "doc_id",
-        F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(FUNCTIONS // BAND - 1)), lambda i: F.substring("print", i * width + 1, F.lit(width)))).alias("n", "band"),
-    )
-    first = bands.groupBy("n", "band").agg(F.min("doc_id").alias("a"))
-    pairs = bands.join(first, ["n", "band"]).where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    if prints is None:
+        prints = Workspace(docs, "fingerprints").save(texts.select("doc_id", F.lower(F.hex(fingerprint("text"))).alias("fingerprint")))
+    signed = prints.where("doc_id is not null").where(F.col("fingerprint") != "ff" * 2 * FUNCTIONS)
+    starts = F.sequence(F.lit(1), F.lit(4 * FUNCTIONS), F.lit(4 * BAND))
+    parts = F.transform(starts, lambda start: F.xxhash64(start, F.substring("fingerprint", start, F.lit(4 * BAND))))
+    bands = signed.select("doc_id", F.explode(parts).alias("band"))
+    first = bands.groupBy("band").agg(F.min("doc_id").alias("a"))
+    pairs = bands.join(first, "band").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     sets = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi").select(
         "doc_id", _shingles("text").alias("set")
     )
@@ -150,5 +152,6 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprints of all documents, each with the earliest document that is verified to be similar (null if none)."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    similar = similar_pairs(docs).groupBy("b").agg(F.min("a").alias("similar_to"))
-    return edited_fingerprints(docs).join(similar.withColumnRenamed("b", "doc_id"), "doc_id", "left")
+    found = Workspace(docs, "fingerprints").save(edited_fingerprints(docs))
+    similar = similar_pairs(docs, prints=found).groupBy("b").agg(F.min("a").alias("similar_to"))
+    return found.join(similar.withColumnRenamed("b", "doc_id"), "doc_id", "left")
