@@ -13,9 +13,9 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
+from pyspark.sql.types import BinaryType, DoubleType
 
 from tidemark.llm.tables import Workspace
 from tidemark.llm.textblocks import blocks, shingle_sets
@@ -24,6 +24,9 @@ SHINGLE_WORDS = 5
 FUNCTIONS = 64
 BAND = 4
 
+#: Into so many slices the texts are dealt that resemble one text.
+SLICES = 64
+
 _RANDOM = np.random.default_rng(4)
 _FACTORS = _RANDOM.integers(0, 1 << 63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _TERMS = _RANDOM.integers(0, 1 << 63, FUNCTIONS, dtype=np.uint64)
@@ -61,37 +64,50 @@ def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((left == right).mean(axis=1))
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def _shingles(text: pa.Array) -> pa.Array:
-    return pa.array([s.view(np.int64) for s in _sets(text)], pa.list_(pa.int64()))
+@F.arrow_udf(DoubleType())
+def set_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Jaccard similarity of the full sets of two texts; 0 if both are empty."""
+    pairs = [(x, y, len(np.intersect1d(x, y, assume_unique=True))) for x, y in zip(_sets(a), _sets(b))]
+    return pa.array([common / max(1, len(x) + len(y) - common) for x, y, common in pairs], pa.float64())
+
+
+def _digest(text: str) -> Column:
+    return F.sha2(F.coalesce(text, F.lit("")), 256)
 
 
 def similar_pairs(docs: DataFrame, percent: int = 80, prints: DataFrame | None = None) -> DataFrame:
     """Documents and the earliest document that shares a band with them: (a, b, similarity), a < b.
 
     Needs ``doc_id`` and ``text``.  Pairs are compared on their full sets and
-    returned from a similarity of ``percent`` on.  Texts without words, null
-    ids and repeated ids pair with nothing of their own.  ``prints`` may give
-    ready fingerprints (``doc_id`` and hexadecimal ``fingerprint``).
+    returned from a similarity of ``percent`` on.  Only the first copy of a
+    text is compared with other texts; its copies are paired with it.  Texts
+    without words, null ids and repeated ids pair with nothing of their own.
+    ``prints`` may give ready fingerprints (``doc_id``, hexadecimal
+    ``fingerprint`` and ``sha256`` of the text).
     """
-    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    space = Workspace(docs, "similar")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     if prints is None:
-        prints = Workspace(docs, "fingerprints").save(texts.select("doc_id", F.lower(F.hex(fingerprint("text"))).alias("fingerprint")))
+        prints = space.save(texts.select("doc_id", F.lower(F.hex(fingerprint("text"))).alias("fingerprint"), _digest("text").alias("sha256")))
     signed = prints.where("doc_id is not null").where(F.col("fingerprint") != "ff" * 2 * FUNCTIONS)
+    firsts = space.save(signed.groupBy("sha256").agg(F.min("doc_id").alias("a"), F.min("fingerprint").alias("fingerprint")))
+    copies = signed.join(firsts.select("sha256", "a"), "sha256").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+
     starts = F.sequence(F.lit(1), F.lit(4 * FUNCTIONS), F.lit(4 * BAND))
     parts = F.transform(starts, lambda start: F.xxhash64(start, F.substring("fingerprint", start, F.lit(4 * BAND))))
-    bands = signed.select("doc_id", F.explode(parts).alias("band"))
-    first = bands.groupBy("band").agg(F.min("doc_id").alias("a"))
-    pairs = bands.join(first, "band").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    sets = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi").select(
-        "doc_id", _shingles("text").alias("set")
-    )
-    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a")), "a").join(
-        sets.select(F.col("doc_id").alias("b"), F.col("set").alias("set_b")), "b"
-    )
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    similarity = common / (F.size("set_a") + F.size("set_b") - common)
-    return both.select("a", "b", similarity.alias("similarity")).where(F.col("similarity") * 100 >= percent)
+    bands = firsts.select(F.col("a").alias("b"), F.explode(parts).alias("band"))
+    first = bands.groupBy("band").agg(F.min("b").alias("a"))
+    slices = F.pmod(F.xxhash64("b"), F.lit(SLICES)).alias("slice")
+    pairs = space.save(bands.join(first, "band").where("a < b").select("a", "b", slices).distinct())
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    kept = space.save(texts.join(wanted, "doc_id", "left_semi"))
+    # The text that many others resemble goes to several tasks, each with a slice of them.
+    left = pairs.select("a", "slice").distinct().join(kept.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+    right = pairs.join(kept.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+    compared = right.join(left, ["a", "slice"]).select("a", "b", set_similarity("text_a", "text_b").alias("similarity"))
+    near = compared.where(F.col("similarity") * 100 >= percent).groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
+    return near.union(copies.withColumn("similarity", F.lit(1.0)))
 
 
 def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -126,7 +142,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     :func:`with_next_document`).  Returns ``doc_id``, ``n_chars``,
     ``edited_sha256``, ``fingerprint`` and ``edited_fingerprint`` (hexadecimal),
     ``near_edited`` and ``near_next`` (likeness to the edited text's and to the
-    next document's fingerprint).
+    next document's fingerprint), and ``sha256`` of the text.
 
     A null text counts as empty; empty texts have equal fingerprints.  A single
     document is its own next one.  Rows that repeat an id follow each other in
@@ -140,18 +156,25 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), size - cut), F.substring(following, F.lit(1), cut))
     changed = pairs.select(
         "doc_id", size.cast("long").alias("n_chars"), "print", F.coalesce("next_print", "print").alias("next_print"),
-        edited.alias("edited"),
+        _digest("text").alias("sha256"), edited.alias("edited"),
     ).withColumn("edited_print", fingerprint("edited"))
     return changed.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         F.lower(F.hex("print")).alias("fingerprint"), F.lower(F.hex("edited_print")).alias("edited_fingerprint"),
         likeness("print", "edited_print").alias("near_edited"), likeness("print", "next_print").alias("near_next"),
+        "sha256",
     )
 
 
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprints of all documents, each with the earliest document that is verified to be similar (null if none)."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    found = Workspace(docs, "fingerprints").save(edited_fingerprints(docs))
-    similar = similar_pairs(docs, prints=found).groupBy("b").agg(F.min("a").alias("similar_to"))
-    return found.join(similar.withColumnRenamed("b", "doc_id"), "doc_id", "left")
+    space = Workspace(docs, "fingerprints")
+    found = space.save(edited_fingerprints(docs))
+    pairs = similar_pairs(docs, prints=found)
+    same = F.min(F.when(F.col("similarity") == 1, F.col("a")))
+    nearest = space.save(pairs.groupBy("b").agg(F.min("a").alias("a"), same.alias("same")))
+    # Whatever resembles a document resembles the documents of the same set.
+    of_same = nearest.select(F.col("b").alias("same"), F.col("a").alias("earlier"))
+    similar = nearest.join(of_same, "same", "left").select(F.col("b").alias("doc_id"), F.least("a", "earlier").alias("similar_to"))
+    return found.join(similar, "doc_id", "left")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from tidemark.session import work_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Workspace:
     """A fresh folder under ``spark.checkpoint.dir`` for one run of a job.
@@ -20,9 +22,17 @@ class Workspace:
         self.count = 0
 
     def save(self, df: DataFrame) -> DataFrame:
-        """Write the rows to a new table of this folder and read it back."""
+        """Write the rows to a new table of this folder and read it back.
+
+        Spark removes the shuffle files of the write as soon as it is complete.
+        """
         self.count += 1
         path = f"{self.path}/{self.count:03d}"
         schema = df.schema
-        df.write.parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         return self.spark.read.schema(schema).parquet(path)
