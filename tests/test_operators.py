@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from tidemark.operators import hostlogs, tables
+from tidemark.operators import hostlogs, payloads, tables, topics
 from tidemark.sources import files
 from tidemark.sources.records import RECORD_SCHEMA, assigned, in_topics, resolve_topic_name, topic_matches
 from tidemark.streaming import producers
@@ -109,3 +109,31 @@ def test_retention_overdue_counts_records_past_the_horizon(spark):
     assert (got["/s:a"].records, got["/s:a"].overdue_records, got["/s:a"].overdue_bytes) == (3, 1, 3)
     assert got["/s:a"].oldest_overdue == datetime(2026, 2, 1, 0)
     assert (got["/s:b"].records, got["/s:b"].overdue_records, got["/s:b"].overdue_bytes) == (2, 0, 0)
+
+
+def test_replica_differences_obey_their_laws(spark):
+    t0 = datetime(2026, 2, 2)
+    source = [(None, b"v", "/s:a", 0, 1, t0), (b"", b"v", "/s:a", 0, 2, t0), (b"k", b"v", "/s:a", 0, 3, t0)]
+    replica = [(None, b"v", "/s:b", 0, 1, t0), (None, b"v", "/s:b", 0, 2, t0), (b"k", b"v", "/s:b", 1, 3, t0)]
+    records = spark.createDataFrame(source + replica + replica[:1], RECORD_SCHEMA)
+    found = {tuple(r) for r in topics.replica_differences(records, "/s:a", "/s:b").collect()}
+    assert found == {(0, 2, "changed"), (0, 3, "missing"), (1, 3, "extra")}
+    swapped = {tuple(r) for r in topics.replica_differences(records, "/s:b", "/s:a").collect()}
+    assert swapped == {(0, 2, "changed"), (0, 3, "extra"), (1, 3, "missing")}
+    assert topics.replica_differences(records, "/s:a", "/s:none").count() == 3
+
+
+def test_a_late_reading_joins_two_sessions(spark):
+    hour = 3_600_000
+    start = 1_770_000_000_000
+
+    def session_lengths(hours):
+        rows = [
+            (b"car", json.dumps({"sourceTime": start + h * hour, "statusCode": h % 2}).encode(), "/f:t", 0, i, datetime(2026, 2, 2))
+            for i, h in enumerate(hours)
+        ]
+        found = payloads.reporting_sessions(spark.createDataFrame(rows, RECORD_SCHEMA), prefix="/f:t").orderBy("session_start")
+        return [(r["readings"], r["not_good"]) for r in found.collect()]
+
+    assert session_lengths([0, 5, 12, 18]) == [(2, 1), (2, 0)]
+    assert session_lengths([0, 5, 12, 18, 9]) == [(5, 2)]

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
+from tidemark.operators.documents import load_documents, save_documents
 from tidemark.sources.records import RECORD_SCHEMA, record_stream
 from tidemark.streaming import lines as line_jobs
 from tidemark.streaming import records as record_jobs
@@ -215,3 +216,15 @@ def test_the_file_limit_holds_for_all_topics_together(spark):
     consume_from_cursor(spark, stream, commits, f"{work}/used", f"{work}/used-ck", topics, "new")
     batches = {r.batch_id: r.batch_records for r in batch_report(spark, f"{work}/used").collect()}
     assert sum(batches.values()) == 120 and max(batches.values()) <= 20
+
+
+def test_a_stream_lands_beside_the_documents_a_table_holds(spark):
+    work = _folder(spark)
+    save_documents(spark.createDataFrame([("k1", "Ada", 1), ("k2", "Bo", 2)], "_id string, name string, seq long"), f"{work}/table", "seq")
+    t0 = datetime(2026, 2, 2)
+    rows = [(None, v, "/s:ids", 0, i, t0) for i, v in enumerate([b"k2", b"k3", None, b"k3"])]
+    _land(spark, f"{work}/log", 0, rows, RECORD_SCHEMA)
+    for run in ("ck1", "ck2"):
+        catch_up_and_stop(record_jobs.values_to_document_ids(record_stream(spark, f"{work}/log"), f"{work}/table", f"{work}/{run}", ["/s:ids"]))
+    found = sorted((r["_id"], r["name"]) for r in load_documents(spark, f"{work}/table").fillna("", ["name"]).collect())
+    assert found == [("k1", "Ada"), ("k2", "Bo"), ("k3", "")]

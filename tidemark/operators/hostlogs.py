@@ -6,11 +6,15 @@ the tool is the file name without its ``.<host>.out`` suffix.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import squeeze_spaces, strip_suffix, trim_whitespace
-from tidemark.functions.time import log_prefix_time
+from tidemark.functions.binary import utf8_text
+from tidemark.functions.text import squeeze_spaces, stamp_line, strip_suffix, trim_whitespace
+from tidemark.functions.time import log_prefix_time, utc_hour
+from tidemark.sources.records import RECORD_KEY, distinct_records
 
 # Column names of one vmstat sample line, in order.
 VMSTAT_FIELDS = [
@@ -71,6 +75,49 @@ def cpu_per_minute(lines: DataFrame) -> DataFrame:
     )
 
 
+def busiest_processes(lines: DataFrame) -> DataFrame:
+    """Per host and hour, the command with the greatest sum of CPU percent, and the mean idle share of the host.
+
+    Hours without process lines give no row; ties go to the first command in
+    code-point order.
+    """
+    tagged = _fields(with_tool(lines).where(F.col("tool").isin("top.processes", "vmstat") & F.col("prefix_time").isNotNull()))
+    percent = F.try_element_at("fields", F.lit(9))
+    is_process = (F.col("tool") == "top.processes") & (F.size("fields") == 12) & percent.rlike(r"^[0-9]{1,4}(\.[0-9])?$")
+    is_sample = (F.col("tool") == "vmstat") & F.col("_rest").rlike(r"^[0-9]+(\s+[0-9]+){16}$")
+    usage = tagged.select(
+        "host", utc_hour(F.col("prefix_time")).alias("hour"),
+        F.when(is_process, F.try_element_at("fields", F.lit(12))).alias("command"),
+        F.when(is_process, percent.try_cast("decimal(10,1)")).alias("cpu"),
+        F.when(is_sample, F.try_element_at("fields", F.lit(15)).try_cast("long")).alias("idle"),
+    )
+    by_command = usage.groupBy("host", "hour", "command").agg(
+        F.sum("cpu").alias("cpu_sum"), F.sum("idle").alias("idle"), F.count("idle").alias("samples")
+    )
+    busiest = F.min(F.when(F.col("command").isNotNull(), F.struct((-F.col("cpu_sum")).alias("less"), "command", "cpu_sum")))
+    hours = by_command.groupBy("host", "hour").agg(busiest.alias("top"), F.try_divide(F.sum("idle"), F.sum("samples")).alias("avg_idle"))
+    return hours.where("top is not null").select("host", "hour", "top.command", "top.cpu_sum", "avg_idle")
+
+
+def gathered_lines(records: DataFrame, topics: Sequence[str]) -> DataFrame:
+    """Host statistics records as log lines: spaces squeezed, stamped unless they already are.
+
+    Adds ``host``, ``file_name`` (``<tool>.<host>.out``) and ``line``; records
+    without a key or value are left out, and copies of a record count once.
+    """
+    squeezed = squeeze_spaces(utf8_text(F.col("value")))
+    is_stamped = squeezed.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} ")
+    host = utf8_text(F.col("key"))
+    tool = F.expr("substring(topic, instr(topic, ':') + 1)")
+    kept = records.where(F.col("topic").isin(list(topics)) & F.col("key").isNotNull() & F.col("value").isNotNull())
+    return distinct_records(
+        kept.select(
+            *RECORD_KEY, host.alias("host"), F.concat(tool, F.lit("."), host, F.lit(".out")).alias("file_name"),
+            F.when(is_stamped, squeezed).otherwise(stamp_line(squeezed, F.col("timestamp"))).alias("line"),
+        )
+    )
+
+
 def connections(lines: DataFrame) -> DataFrame:
     """Connections per host, protocol and (for tcp) state from netstat logs."""
     tagged = _fields(with_tool(lines).where((F.col("tool") == "netstat.pan") & F.col("prefix_time").isNotNull()))
@@ -97,6 +144,4 @@ def collector_filter(lines: DataFrame) -> DataFrame:
 
 def normalize_lines(lines: DataFrame, time_col: str) -> DataFrame:
     """Squeeze runs of spaces and stamp each line with its row's time."""
-    from tidemark.functions.text import stamp_line
-
     return lines.withColumn("line", stamp_line(squeeze_spaces(F.col("line")), F.col(time_col)))

@@ -244,3 +244,18 @@ def retention_overdue(records: DataFrame, catalog: DataFrame) -> DataFrame:
         ).cast("bigint").alias("overdue_bytes"),
         F.min(F.when(F.col("overdue"), F.col("timestamp"))).alias("oldest_overdue"),
     )
+
+
+def replica_differences(records: DataFrame, source: str, replica: str) -> DataFrame:
+    """Positions where a replica departs from its source: ``missing``, ``extra`` or ``changed`` records.
+
+    Keys and values are reduced to SHA-256 digests before the shuffle.
+    """
+    content = F.struct(F.sha2("key", 256).alias("key"), F.sha2("value", 256).alias("value"), "timestamp")
+    rows = records.where(F.col("topic").isin(source, replica)).select("topic", "partition", "offset", content.alias("content"))
+    sides = rows.groupBy("partition", "offset").agg(
+        F.max(F.when(F.col("topic") == source, F.col("content"))).alias("source"),
+        F.max(F.when(F.col("topic") == replica, F.col("content"))).alias("replica"),
+    )
+    kind = F.when(F.col("replica").isNull(), "missing").when(F.col("source").isNull(), "extra").otherwise("changed")
+    return sides.where(~F.col("source").eqNullSafe(F.col("replica"))).select("partition", "offset", kind.alias("difference"))

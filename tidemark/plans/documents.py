@@ -101,6 +101,22 @@ FROM p GROUP BY _id
 """
 
 
+def person_document_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each person document with its period of validity, for lookups as of any time."""
+    return ops.document_periods(writes(spark, tables_dir))
+
+
+PERSON_DOCUMENT_PERIODS_SQL = """
+WITH v AS (SELECT DISTINCT ON (write_seq) *, {'a': first_name, 'b': last_name, 'c': dob, 'd': interests, 'e': address} AS doc
+           FROM person_writes WHERE _id IS NOT NULL),
+p AS (SELECT *, lag(doc) OVER w AS before, row_number() OVER w AS n FROM v WINDOW w AS (PARTITION BY _id ORDER BY write_seq))
+SELECT _id, write_seq, written_at AT TIME ZONE 'UTC' AS valid_from,
+       lead(written_at) OVER (PARTITION BY _id ORDER BY write_seq) AT TIME ZONE 'UTC' AS valid_to,
+       first_name, last_name, dob, interests, address
+FROM p WHERE n = 1 OR doc IS DISTINCT FROM before
+"""
+
+
 def parse_unpadded_birth_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Birth dates parsed from year-month-day text with optional padding, flagged."""
     return ops.birth_dates(writes(spark, tables_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import hostlogs as ops
+from tidemark.session import work_dir
 from tidemark.sources.tables import read_table
 
 LINES = "host_log_lines"
@@ -76,3 +77,43 @@ WHERE tool = 'netstat.pan' AND regexp_matches(line, '(^|[^A-Za-z0-9_])(tcp|udp)(
 UNION ALL
 SELECT line_id, host, tool, line FROM t WHERE tool = 'top.processes' AND NOT regexp_matches(line, ' 0\\.0 *0\\.0 ')
 """
+
+
+def host_busiest_process_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The command using most CPU per host and hour, beside the host's mean idle share."""
+    return ops.busiest_processes(host_log_lines(spark, tables_dir))
+
+
+HOST_BUSIEST_PROCESS_BY_HOUR_SQL = _TOOL + """
+, s AS (SELECT host, tool, date_trunc('hour', pt) AS hour,
+               regexp_split_to_array(regexp_replace(line[21:], '^\\s+|\\s+$', '', 'g'), '\\s+') AS f FROM t WHERE pt IS NOT NULL),
+c AS (SELECT host, hour, f[12] AS command, sum(CAST(f[9] AS DECIMAL(10,1))) AS cpu_sum FROM s
+      WHERE tool = 'top.processes' AND len(f) = 12 AND regexp_full_match(f[9], '[0-9]{1,4}(\\.[0-9])?') GROUP BY ALL),
+i AS (SELECT host, hour, avg(CAST(f[15] AS BIGINT)) AS avg_idle FROM s
+      WHERE tool = 'vmstat' AND len(f) = 17 AND len(list_filter(f, lambda x: NOT regexp_full_match(x, '[0-9]+'))) = 0 GROUP BY ALL)
+SELECT c.host, c.hour, command, CAST(cpu_sum AS DECIMAL(20,1)) AS cpu_sum, avg_idle
+FROM c LEFT JOIN i ON c.host IS NOT DISTINCT FROM i.host AND c.hour = i.hour
+QUALIFY row_number() OVER (PARTITION BY c.host, c.hour ORDER BY cpu_sum DESC, command) = 1
+"""
+
+STATISTICS_TOPICS = ["/srv/ops:hoststats", "/srv/ops:metrics", "/srv/ops:metrics_raw", "/srv/ops:edge_metrics"]
+
+
+def host_logs_from_topics(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Host statistics gathered from topics into one text log per tool and host; returns the lines."""
+    gathered = ops.gathered_lines(read_table(spark, tables_dir, "topic_records"), STATISTICS_TOPICS)
+    path = out_path or work_dir(spark, "host-logs")
+    gathered.select("file_name", "line").write.mode("errorifexists").partitionBy("file_name").text(path)
+    return gathered
+
+
+HOST_LOGS_FROM_TOPICS_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", decode(key) AS host, "timestamp" AS ts,
+                  regexp_replace(decode(value), ' +', ' ', 'g') AS txt
+           FROM topic_records WHERE key IS NOT NULL AND value IS NOT NULL
+           AND topic IN ('/srv/ops:hoststats', '/srv/ops:metrics', '/srv/ops:metrics_raw', '/srv/ops:edge_metrics'))
+SELECT topic, "partition", "offset", host, split_part(topic, ':', 2) || '.' || host || '.out' AS file_name,
+       CASE WHEN regexp_matches(txt, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} ') THEN txt
+            ELSE strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S ') || txt END AS line
+FROM r
+"""

@@ -223,3 +223,20 @@ SELECT topic, retention_hours, count(*) AS records, count(*) FILTER (WHERE overd
        min(CASE WHEN overdue THEN "timestamp" AT TIME ZONE 'UTC' END) AS oldest_overdue
 FROM m GROUP BY topic, retention_hours
 """
+
+
+def replica_reconciliation(
+    spark: SparkSession, tables_dir: str, source: str = "/srv/load:bench", replica: str = "/srv/load:bench_replica"
+) -> DataFrame:
+    """Records that are missing, extra or changed in a topic's replica."""
+    return ops.replica_differences(records(spark, tables_dir), source, replica)
+
+
+REPLICA_RECONCILIATION_SQL = _DISTINCT + """
+, s AS (SELECT * FROM r WHERE topic = '/srv/load:bench'), c AS (SELECT * FROM r WHERE topic = '/srv/load:bench_replica')
+SELECT coalesce(s."partition", c."partition") AS "partition", coalesce(s."offset", c."offset") AS "offset",
+       CASE WHEN c.topic IS NULL THEN 'missing' WHEN s.topic IS NULL THEN 'extra' ELSE 'changed' END AS difference
+FROM s FULL JOIN c ON s."partition" = c."partition" AND s."offset" = c."offset"
+WHERE s.topic IS NULL OR c.topic IS NULL OR s.key IS DISTINCT FROM c.key OR s.value IS DISTINCT FROM c.value
+      OR s."timestamp" IS DISTINCT FROM c."timestamp"
+"""
