@@ -228,3 +228,21 @@ def test_a_stream_lands_beside_the_documents_a_table_holds(spark):
         catch_up_and_stop(record_jobs.values_to_document_ids(record_stream(spark, f"{work}/log"), f"{work}/table", f"{work}/{run}", ["/s:ids"]))
     found = sorted((r["_id"], r["name"]) for r in load_documents(spark, f"{work}/table").fillna("", ["name"]).collect())
     assert found == [("k1", "Ada"), ("k2", "Bo"), ("k3", "")]
+
+
+def test_a_second_run_goes_on_from_the_commits_of_the_first(spark):
+    work = _folder(spark)
+    t0 = datetime(2026, 2, 2)
+    log = spark.createDataFrame([(1, "g", "/s:t", 0, 2, t0, t0)], record_jobs.COMMIT_SCHEMA)
+
+    def offsets_read(run):
+        stream = record_stream(spark, f"{work}/log")
+        record_jobs.consume_audit_commit(spark, stream, log, f"{work}/out", f"{work}/{run}", ["/s:t"], "g")
+        return sorted(r["offset"] for r in spark.read.parquet(f"{work}/out/audit").collect())
+
+    _land(spark, f"{work}/log", 0, [(None, b"v", "/s:t", 0, i, t0 + timedelta(seconds=i)) for i in range(5)], RECORD_SCHEMA)
+    assert offsets_read("ck1") == [2, 3, 4]
+    _land(spark, f"{work}/log", 1, [(None, b"v", "/s:t", 0, i, t0 + timedelta(seconds=i)) for i in range(5, 7)], RECORD_SCHEMA)
+    assert offsets_read("ck2") == [2, 3, 4, 5, 6]
+    commits = spark.read.parquet(f"{work}/out/cursors").orderBy("committed_offset").collect()
+    assert [(r["committed_offset"], r["consumer_ts"]) for r in commits] == [(5, t0 + timedelta(seconds=4)), (7, t0 + timedelta(seconds=6))]
