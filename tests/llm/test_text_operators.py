@@ -173,3 +173,12 @@ def test_natural_order_scores_better_than_shuffled(spark, tables):
     odd = {r["doc_id"]: r for r in score_texts(extra(table(spark, ODD_TEXTS)), network).collect()}
     assert (odd[1]["n_words"], odd[1]["log_likelihood"], odd[1]["per_word"]) == (0, 0.0, None)
     assert score_texts(table(spark, []), train_network(table(spark, []))).count() == 0
+
+
+def test_copies_are_paired_with_the_first_of_their_text(spark):
+    words = [f"w{i}" for i in range(200)]
+    text, near = " ".join(words), " ".join([*words[:-1], "end"])
+    rows = [(4, text), (2, text), (9, near), (7, near), (5, ""), (6, ""), (None, text), (3, None), (2, text)]
+    pairs = {(r["a"], r["b"]): round(r["similarity"], 3) for r in similar_pairs(extra(table(spark, rows))).collect()}
+    assert pairs == {(2, 4): 1.0, (7, 9): 1.0, (2, 7): round(195 / 197, 3)}
+    assert similar_pairs(table(spark, [])).count() == 0
