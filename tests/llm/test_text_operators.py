@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 
@@ -65,6 +66,12 @@ def test_languages_of_odd_texts(spark):
     assert {r["lang_pred"] for r in identify_languages(table(spark, ODD_TEXTS), nothing).collect()} == {"und"}
 
 
+def test_copies_do_not_fill_the_sample_of_a_language(spark):
+    texts = ["a" * size for size in range(1, 21)]
+    model = learn_languages(table(spark, [(text, "a") for text in texts * 30], "text string, lang string"), sample_documents=20)
+    assert model.bits[0] == pytest.approx(math.log2(len("\n".join(texts)) + 2))
+
+
 def test_licence_phrases_match_a_plain_scan(spark):
     texts = [
         "Under the MIT license. under-the mit LICENSE", "apache license version 2 apache license, version 2.0",

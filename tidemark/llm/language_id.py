@@ -136,15 +136,15 @@ def learn_languages(labelled: DataFrame, sample_documents: int = 100, sample_cha
 
     The model is fitted on a bounded sample: from each language
     ``sample_documents`` documents picked by a hash of their text, and an equal
-    share of ``sample_chars`` characters from a hashed place in each.  Rows
-    without a text or a label are not used.
+    share of ``sample_chars`` characters from a hashed place in each.  Copies
+    count as one document.  Rows without a text or a label are not used.
     """
     share = sample_chars // sample_documents
     mark = F.xxhash64("text")
     place = F.pmod(mark, F.greatest(F.length("text") - share, F.lit(1))).cast("int") + 1
     rows = labelled.where("text is not null and lang is not null").select(
         "lang", mark.alias("mark"), F.substring("text", place, F.lit(share)).alias("piece")
-    )
+    ).distinct()
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("mark", "piece")))
     texts: dict[str, list[str]] = {}
     for row in ranked.where(F.col("rank") <= sample_documents).orderBy("lang", "rank").collect():
