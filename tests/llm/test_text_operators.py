@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.fingerprints import document_fingerprints, edited_fingerprints, similar_pairs
 from tidemark.llm.language_id import LanguageModel, document_languages, identify_languages, learn_languages, suffix_automaton
-from tidemark.llm.license_scan import PHRASES, license_statements
+from tidemark.llm.license_scan import NOTICES, PHRASES, license_statements
 from tidemark.llm.lm_scoring import score_texts, train_network
 from tidemark.llm.personal_data import listed, personal_data, sanitized
 
@@ -96,6 +96,23 @@ def test_licence_phrases_match_a_plain_scan(spark):
     assert license_statements(table(spark, [])).count() == 0
 
 
+def test_licence_notices_need_their_own_words_in_order(spark):
+    grant = next(notice for notice, label in NOTICES.items() if label == "bsd").split()
+    texts = {
+        "Creative Commons Attribution. Creative Commons Attribution 4.0": "",
+        "license version 2, license version 2, license version 2": "",
+        "mozilla public license version 3 public license version 2": "",
+        "mozilla public license version 3, mozilla public license version 2": "mpl-2",
+        " ".join(grant[:8] * 6): "",
+        " ".join(grant[16:] + grant[8:16] + grant[:8]): "",
+        " ".join(grant[:9] + ["duly"] + grant[9:]): "bsd",
+        " ".join(grant[:5] + grant): "bsd",
+    }
+    found = {r["doc_id"]: r for r in license_statements(table(spark, list(enumerate(texts)))).collect()}
+    assert [found[i]["labels"] for i in range(len(texts))] == list(texts.values())
+    assert found[7]["score"] == 1
+
+
 def test_edited_fingerprints_match_plain_python(spark, tables):
     rows = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").collect()
     texts = sorted(((r["doc_id"], r["text"] or "") for r in rows), reverse=True)

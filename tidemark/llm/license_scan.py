@@ -4,18 +4,21 @@ Phrases and notices are templates.  Every run of three words of a document is
 joined to the places where it stands in a template; hits of one copy lie on one
 diagonal (place in the document less place in the template), and an inserted or
 missing word moves the rest to a neighbouring one.  Votes are counted per
-diagonal, neighbouring diagonals merged into spans, and a span counts if it
-holds enough of its template.
+diagonal and neighbouring diagonals merged into spans.  A short template must
+stand word for word, on one diagonal; of a long one a span must hold enough
+different places, one after the other as in the template.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tidemark.llm.textblocks import LETTERS_AND_DIGITS, LOWER, blocks, shingle_hashes, span_hashes, utf8, word_bounds
 
@@ -79,6 +82,23 @@ def _positions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+@F.arrow_udf(LongType())
+def _in_order(diagonals: pa.Array) -> pa.Array:
+    """Most places of a template that follow each other in a text as they do in the template.
+
+    Each diagonal comes with the bits of the template's places that stand on it.
+    """
+    out = []
+    for span in diagonals.to_pylist():
+        hits = [(d["diagonal"] + at, -at) for d in span or () for at in range(d["places"].bit_length()) if d["places"] >> at & 1]
+        chain: list[int] = []
+        for _, place in sorted(hits):
+            end = bisect_left(chain, -place)
+            chain[end : end + 1] = [-place]
+        out.append(len(chain))
+    return pa.array(out, pa.int64())
+
+
 def _templates(spark: SparkSession) -> DataFrame:
     rows = []
     for number, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items()]):
@@ -110,7 +130,8 @@ def license_statements(docs: DataFrame) -> DataFrame:
         F.col("template").isNotNull() | (F.col("word") == -1)
     )
     votes = hits.groupBy("row", "template", (F.col("word") - F.col("at")).alias("diagonal")).agg(
-        F.max(sizes).alias("n_words"), F.count("template").alias("votes"), F.min("word").alias("low"), F.max("word").alias("high"),
+        F.max(sizes).alias("n_words"), F.count("template").alias("votes"), F.expr("bit_or(shiftleft(1L, at))").alias("places"),
+        F.min("word").alias("low"), F.max("word").alias("high"),
         F.first("label").alias("label"), F.first("base").alias("base"), F.first("runs").alias("runs"), F.first("least").alias("least"),
     )
     line = Window.partitionBy("row", "template").orderBy("low", "diagonal")
@@ -122,12 +143,17 @@ def license_statements(docs: DataFrame) -> DataFrame:
         .groupBy("row", "template", "span")
         .agg(
             F.max("n_words").alias("n_words"), F.first("label").alias("label"), F.first("base").alias("base"),
-            F.least(F.sum("votes") / F.first("runs"), F.lit(1.0)).alias("share"), F.first("least").alias("least"),
+            F.first("runs").alias("runs"), F.first("least").alias("least"), F.max("votes").alias("votes"),
+            F.bit_count(F.bit_or("places")).alias("places"),
+            F.collect_list(F.when(F.col("least") < 1, F.struct("diagonal", "places"))).alias("diagonals"),
             F.count_if(F.col("base") & (F.col("votes") == F.col("runs"))).alias("exact"),
             F.min(F.when(F.col("base") & (F.col("votes") == F.col("runs")), F.col("diagonal"))).alias("first"),
             F.max(F.when(F.col("base") & (F.col("votes") == F.col("runs")), F.col("diagonal"))).alias("last"),
         )
     )
+    enough = F.col("places") >= F.col("runs") * F.col("least")
+    held = F.when(F.col("least") < 1, _in_order(F.when(enough, F.col("diagonals")))).otherwise(F.col("votes"))
+    spans = spans.withColumn("share", held / F.col("runs"))
     is_base = F.col("base") & (F.col("exact") > 0)
     counts = is_base | (~F.col("base") & (F.col("share") >= F.col("least")))
     found = spans.groupBy("row").agg(
