@@ -20,9 +20,14 @@ from tidemark.llm.tables import Workspace
 
 
 def keep_texts_with_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text has no language: null texts and texts without a letter."""
+    """Label documents without a language with the one of their text; drop null texts and texts without a letter.
+
+    If no document has a label, no language can be learned and all stay without one.
+    """
     predicted = identify_languages(docs.drop("score", "lang_pred"), learn_languages(docs))
-    return predicted.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    found = F.nullif(F.col("lang_pred"), F.lit(UNDETERMINED))
+    kept = predicted.where(found.isNotNull() | F.col("text").rlike(r"\p{L}"))
+    return kept.withColumn("lang", F.coalesce("lang", found)).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

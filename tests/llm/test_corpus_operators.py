@@ -177,6 +177,16 @@ def test_captures_are_judged_by_the_list_of_their_time(spark):
     assert len(found) == len(captures)
 
 
+def test_language_stage_labels_texts_and_keeps_those_with_letters(spark):
+    columns = "doc_id long, text string, lang string"
+    rows = [(1, "lorem ipsum dolor " * 9, "a"), (2, "zwyx qvut kjhg " * 9, "b"), (3, "kjhg zwyx", None), (4, "12", "a"), (5, None, None)]
+    kept = corpus_pipeline.keep_texts_with_a_language(spark, spark.createDataFrame(rows, columns), "").collect()
+    assert {r["doc_id"]: r["lang"] for r in kept} == {1: "a", 2: "b", 3: "b"}
+    unlabelled = spark.createDataFrame([(i, text, None) for i, text, _ in rows], columns)
+    kept = corpus_pipeline.keep_texts_with_a_language(spark, unlabelled, "").collect()
+    assert {r["doc_id"]: r["lang"] for r in kept} == {1: None, 2: None, 3: None}
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark):
     folder = os.environ["TEST_DATA_DIR"]
     for name in ("sf0.001", "odd"):
