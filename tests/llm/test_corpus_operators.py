@@ -119,6 +119,21 @@ def test_leaks_are_found_exact_and_edited(spark):
     assert benchmark_leaks(spark.createDataFrame(docs, TEXT), spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_leaks_are_found_with_words_put_in_and_left_out(spark):
+    pick = random.Random(7)
+    words = ["".join(pick.choices("abcdefghij", k=5)) for _ in range(800)]
+    items, docs, edits = [], [], {}
+    for i in range(40):
+        text, around = pick.sample(words, 40), pick.choices(words, k=60)
+        edited = text[:20] + ["other"] * 5 + text[20:] if i % 2 else text[:18] + text[23:]
+        items.append((i, " ".join(text)))
+        docs.append((i, " ".join(around[:30] + edited + around[30:])))
+        edits[i] = 30
+    found = benchmark_leaks(spark.createDataFrame(docs, TEXT), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r["doc_id"]: r["edits"] for r in found if r["doc_id"] == r["item_id"]} == edits
+    assert {r["first_word"] for r in found} == {30}
+
+
 def test_quotas_are_dealt_out_exactly(spark):
     quotas = {1: 1000, 2: 5, 3: 0, 4: 30_000}
     rows = deal_quotas(spark.createDataFrame(list(quotas.items()), "number int, quota long"), 3).collect()

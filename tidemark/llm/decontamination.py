@@ -69,6 +69,53 @@ def _slots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (keys & mask).astype(np.int64), ((keys >> np.uint64(30)) & mask).astype(np.int64)
 
 
+def best_match(item: str, window: str) -> tuple[int, int]:
+    """Fewest edits between ``item`` and any piece of ``window``, and where that piece begins."""
+    edits, end = _best_end(item, window, 0)
+    return edits, end - _best_end(item[::-1], window[:end][::-1], 1)[1]
+
+
+def _best_end(item: str, window: str, skipped: int) -> tuple[int, int]:
+    """Fewest edits and the first end that has them; ``skipped`` is what leaving out a character before the piece costs.
+
+    A column of the table of edit distances is two numbers, whose bits tell
+    where it rises and falls (Myers' bit vectors).
+    """
+    places: dict[str, int] = {}
+    for i, letter in enumerate(item):
+        places[letter] = places.get(letter, 0) | 1 << i
+    every, last = (1 << len(item)) - 1, 1 << len(item) >> 1
+    up, down, edits = every, 0, len(item)
+    best = edits, 0
+    for end, letter in enumerate(window, 1):
+        same = places.get(letter, 0)
+        level = ((same & up) + up ^ up) | same
+        rises, falls = down | every & ~(level | up), up & level
+        edits += bool(rises & last) - bool(falls & last)
+        rises, falls, same = rises << 1 | skipped, falls << 1, same | down
+        up, down = every & (falls | ~(same | rises)), every & rises & same
+        if edits < best[0]:
+            best = edits, end
+    return best
+
+
+def _verified(percent: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, found = [], []
+            columns = (batch.column(c).to_pylist() for c in ("item_words", "window", "origin", "word"))
+            for row, (item, window, origin, word) in enumerate(zip(*columns)):
+                edits, start = best_match(item, window)
+                if edits * 100 <= len(item) * (100 - percent):
+                    rows.append(row)
+                    found.append((word - window[start:origin].count(" ") + window[origin:start].count(" "), edits))
+            first, edits = np.array(found, dtype=np.int64).reshape(-1, 2).T
+            ids = [batch.column(c).take(pa.array(rows, pa.int64())) for c in ("doc_id", "item_id", "n_words")]
+            yield pa.RecordBatch.from_arrays([*ids, pa.array(first), pa.array(edits)], ["doc_id", "item_id", "n_words", "first_word", "edits"])
+
+    return run
+
+
 def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     data, offsets = utf8(pc.utf8_lower(column))
     return data, *word_bounds(data, offsets, LETTERS_AND_DIGITS)
@@ -86,20 +133,23 @@ def _item_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 text = b" ".join(data[s:e].tobytes() for s, e in zip(starts[a:b], ends[a:b])).decode(errors="replace")
                 keys, inside = word_walks(np.append(hashes[a:b], np.uint64(0)), np.arange(b - a))
                 _, shifts = np.nonzero(inside)
+                leads = np.cumsum([0, *(len(word) + 1 for word in text.split(" "))])[shifts]
                 slots = _slots(keys[inside])
                 rows += zip(
                     [item] * len(shifts), [part] * len(shifts), [text] * len(shifts), [int(b - a)] * len(shifts),
-                    shifts.tolist(), keys[inside].view(np.int64).tolist(), slots[0].tolist(), slots[1].tolist(),
+                    shifts.tolist(), leads.tolist(), keys[inside].view(np.int64).tolist(), slots[0].tolist(), slots[1].tolist(),
                 )
         if rows:
             item, *rest = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [block.column("item_id").take(pa.array(item)), *map(pa.array, rest)],
-                ["item_id", "passage", "item_words", "n_words", "shift", "key", "slot_1", "slot_2"],
+                ["item_id", "passage", "item_words", "n_words", "shift", "lead", "key", "slot_1", "slot_2"],
             )
 
 
-def _document_keys(known: np.ndarray):
+def _document_keys(known: np.ndarray, reach: int):
+    """Starts that may share a key with an item, with ``reach`` characters on either side."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             data, starts, ends, offsets = _words(block.column("text"))
@@ -113,26 +163,30 @@ def _document_keys(known: np.ndarray):
             hit = ((known[first >> 3] >> (first & 7)) & (known[second >> 3] >> (second & 7)) & 1).astype(bool)
             windows = np.flatnonzero(hit.any(axis=0))
             at = from_words[windows]
-            contexts = []
-            for word in at:
-                low = max(offsets[owner[word]], word - PASSAGE_WORDS)
-                high = min(offsets[owner[word] + 1], word + PASSAGE_WORDS)
-                contexts.append(b" ".join([data[s:e].tobytes() for s, e in zip(starts[low:high], ends[low:high])]))
+            letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+            place = np.concatenate([[0], np.cumsum(letters[ends] - letters[starts] + 1)])
+            lows = np.maximum(offsets[owner[at]], np.searchsorted(place, place[at] - reach, side="right") - 1)
+            highs = np.minimum(offsets[owner[at] + 1], np.searchsorted(place, place[at] + reach))
+            contexts = [
+                b" ".join([data[s:e].tobytes() for s, e in zip(starts[low:high], ends[low:high])])
+                for low, high in zip(lows, highs)
+            ]
             yield pa.RecordBatch.from_arrays(
                 [
                     block.column("doc_id").take(pa.array(owner[at])),
                     pa.array([keys[hit[:, w], w].view(np.int64) for w in windows], pa.list_(pa.int64())),
                     pa.array(at - offsets[owner[at]]),
+                    pa.array(place[at] - place[lows]),
                     pa.array([c.decode(errors="replace") for c in contexts], pa.string()),
                 ],
-                ["doc_id", "keys", "word", "context"],
+                ["doc_id", "keys", "word", "before", "context"],
             )
 
     return run
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
-    """Where documents hold a benchmark item with at most ``100 - percent`` edits per 100 characters.
+    """Where documents hold a benchmark item with at most ``100 - percent`` edits per 100 characters of the item.
 
     Takes ``doc_id`` and ``text``, and ``item_id`` and ``text`` of the
     benchmark.  Texts are compared as lower-cased words of letters and digits.
@@ -148,7 +202,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) ->
     item_type, doc_type = (df.schema[c].dataType.simpleString() for df, c in ((benchmark, "item_id"), (docs, "doc_id")))
     items = benchmark.select("item_id", "text").mapInArrow(
         _item_keys,
-        f"item_id {item_type}, passage long, item_words string, n_words long, shift long, key long, slot_1 long, slot_2 long",
+        f"item_id {item_type}, passage long, item_words string, n_words long, shift long, lead long, key long, slot_1 long, slot_2 long",
     )
     slots = items.select(F.explode(F.array(F.col("slot_1") + 1, F.col("slot_2") + 1)).alias("slot"))
     known = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
@@ -159,23 +213,31 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) ->
         start = (row["bucket"] - 1) * len(row["bits"])
         part = np.frombuffer(bytes(row["bits"]), dtype=np.uint8)[: len(known) - start]
         known[start : start + len(part)] |= part
+    longest = items.agg(F.max(F.length("item_words"))).first()[0] or 0
     starts = docs.select("doc_id", "text").mapInArrow(
-        _document_keys(known), f"doc_id {doc_type}, keys array<long>, word long, context string"
+        _document_keys(known, longest * (200 - percent) // 100 + 1),
+        f"doc_id {doc_type}, keys array<long>, word long, before long, context string",
     )
-    starts = starts.select("doc_id", "word", "context", F.explode("keys").alias("key"))
-    before = F.least("word", F.lit(PASSAGE_WORDS))
-    skipped = F.greatest(before - F.col("shift"), F.lit(0))
-    taken = F.array_join(F.slice(F.split("context", " "), (skipped + 1).cast("int"), F.col("n_words").cast("int")), " ")
+    starts = starts.select("doc_id", "word", "before", "context", F.explode("keys").alias("key"))
+    # All that the item can cover if the shared start is part of the match, with every allowed edit on either side.
+    size = F.length("item_words")
+    allowed = F.floor(size * (100 - percent) / 100)
+    begin = F.greatest(F.col("before") - F.col("lead") - allowed, F.lit(0))
+    window = F.substring("context", (begin + 1).cast("int"), (F.col("before") - begin + size - F.col("lead") + allowed).cast("int"))
     candidates = (
         starts.join(items.drop("slot_1", "slot_2"), "key")
-        .withColumn("first_word", F.greatest(F.col("word") - F.col("shift"), F.lit(0)))
-        .groupBy("doc_id", "item_id", "passage", "first_word", "n_words")
-        .agg(F.min(taken).alias("window"), F.min("item_words").alias("item_words"))
+        .groupBy("doc_id", "item_id", "passage", (F.col("word") - F.col("shift")).alias("diagonal"), "n_words")
+        .agg(
+            F.min(F.struct("word", (F.col("before") - begin).alias("origin"), window.alias("window"))).alias("place"),
+            F.min("item_words").alias("item_words"),
+        )
+        .select("doc_id", "item_id", "n_words", "item_words", "place.*")
+    )
+    verified = candidates.mapInArrow(
+        _verified(percent), f"doc_id {doc_type}, item_id {item_type}, n_words long, first_word long, edits long"
     )
     return (
-        candidates.withColumn("edits", F.levenshtein("window", "item_words").cast("long"))
-        .where(F.col("edits") * 100 <= F.length("item_words") * (100 - percent))
-        .groupBy("doc_id", "item_id")
+        verified.groupBy("doc_id", "item_id")
         .agg(F.min(F.struct("edits", "first_word", "n_words")).alias("best"))
         .select("doc_id", "item_id", "best.first_word", "best.n_words", "best.edits")
     )
