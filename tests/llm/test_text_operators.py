@@ -145,6 +145,17 @@ def test_similar_pairs_are_verified(spark):
     assert pairs[0]["similarity"] == pytest.approx(191 / 201)
 
 
+def test_similar_texts_are_found_behind_others_of_their_family(spark):
+    pick = random.Random(4)
+    words = [f"w{i}" for i in range(200)]
+    rows = []
+    for i in range(80):
+        changed = pick.sample(range(200), 10)
+        rows.append((i, " ".join(f"own{i}" if at in changed else word for at, word in enumerate(words))))
+    rows += [(100, " ".join(words)), (101, " ".join([*words[:-1], "end"]))]
+    assert [(r["a"], r["b"]) for r in similar_pairs(table(spark, rows)).collect()] == [(100, 101)]
+
+
 # The addresses and numbers below are made up for these tests.
 PERSONAL = [
     "a@b.c_x@d.e f@g @x.y a..b@c-d.e.f", "1.2.3.4.5.6.7.8 300.1.2.3.4 007.1.1.1",

@@ -5,7 +5,9 @@ functions, ``a * x + b`` modulo 2^64, are applied to all of them at once in
 NumPy; the top 16 bits of each function's least value make the fingerprint.
 The share of equal values in two fingerprints estimates the Jaccard similarity
 of the sets.  Four values make a band; documents that share a band are compared
-in Spark and their similarity is verified on the full sets.
+in Spark and their similarity is verified on the full sets: first each with the
+earliest document of its bands, then with the others that might come before
+the earliest one found.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ BAND = 4
 #: Into so many slices the texts are dealt that resemble one text.
 SLICES = 64
 
+#: Size of the blocks in which the texts that share bands with one text are compared with each other.
+BLOCK_CHARS = 4_000_000
+
 _RANDOM = np.random.default_rng(4)
 _FACTORS = _RANDOM.integers(0, 1 << 63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _TERMS = _RANDOM.integers(0, 1 << 63, FUNCTIONS, dtype=np.uint64)
@@ -75,8 +80,60 @@ def _digest(text: str) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
 
 
+def _earliest_in_block(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        sets = _sets(table.column("text").combine_chunks())
+        sizes = np.array([len(s) for s in sets])
+        starts = np.cumsum(sizes) - sizes
+        values, flat = np.unique(np.concatenate(sets), return_inverse=True)
+        ids, before, searched = (table.column(c).to_numpy() for c in ("id", "before", "searched"))
+        marked, found = np.zeros(len(values), dtype=np.int64), []
+        for row in np.flatnonzero(searched):
+            own = flat[starts[row] : starts[row] + sizes[row]]
+            marked[own] = 1
+            common = np.add.reduceat(marked[flat], starts)
+            marked[own] = 0
+            similarity = common / (sizes + sizes[row] - common)
+            others = np.flatnonzero((similarity * 100 >= percent) & ~searched & (ids < before[row]))
+            if len(others):
+                first = others[ids[others].argmin()]
+                found.append((ids[first], ids[row], similarity[first]))
+        a, b, similarity = zip(*found) if found else ((), (), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "similarity": pa.array(similarity, pa.float64())})
+
+    return run
+
+
+def _earlier_pairs(pairs: DataFrame, near: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """For texts b the earliest similar text that shares a band with them and comes before all they are linked to in ``near``.
+
+    Texts that share a band also share its first text, so the texts paired with
+    one first text are compared with each other.  They are dealt out to blocks
+    and every block is compared with every other, so that no task holds a whole
+    group.
+    """
+    linked = near.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("linked"))
+    members = pairs.select(F.col("a").alias("first"), F.col("b").alias("id")).join(linked, "id", "left")
+    members = members.withColumn("before", F.coalesce("linked", "id")).drop("linked")
+    groups = members.groupBy("first").agg(F.min("id").alias("low"), F.max("before").alias("high")).where("low < high")
+    members = members.join(groups, "first").join(texts.select(F.col("doc_id").alias("id"), F.length("text").alias("size")), "id")
+    sizes = members.groupBy("first").agg(F.ceil(F.sum("size") / BLOCK_CHARS).cast("int").alias("blocks"))
+    placed = members.join(sizes, "first").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    searched = placed.where("before > low").select(
+        "first", "id", "before", F.lit(True).alias("searched"), F.col("own").alias("row"), every.alias("column")
+    )
+    against = placed.where("id < high").select(
+        "first", "id", "before", F.lit(False).alias("searched"), every.alias("row"), F.col("own").alias("column")
+    )
+    return (
+        searched.union(against).join(texts.select(F.col("doc_id").alias("id"), "text"), "id")
+        .groupBy("first", "row", "column").applyInArrow(_earliest_in_block(percent), "a long, b long, similarity double")
+    )
+
+
 def similar_pairs(docs: DataFrame, percent: int = 80, prints: DataFrame | None = None) -> DataFrame:
-    """Documents and the earliest document that shares a band with them: (a, b, similarity), a < b.
+    """Documents and earlier documents similar to them, the earliest included: (a, b, similarity), a < b.
 
     Needs ``doc_id`` and ``text``.  Pairs are compared on their full sets and
     returned from a similarity of ``percent`` on.  Only the first copy of a
@@ -106,8 +163,12 @@ def similar_pairs(docs: DataFrame, percent: int = 80, prints: DataFrame | None =
     left = pairs.select("a", "slice").distinct().join(kept.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     right = pairs.join(kept.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     compared = right.join(left, ["a", "slice"]).select("a", "b", set_similarity("text_a", "text_b").alias("similarity"))
-    near = compared.where(F.col("similarity") * 100 >= percent).groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
-    return near.union(copies.withColumn("similarity", F.lit(1.0)))
+    near = space.save(
+        compared.where(F.col("similarity") * 100 >= percent).groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
+    )
+    earlier = _earlier_pairs(pairs.select("a", "b"), near, kept.dropDuplicates(["doc_id"]), percent)
+    more = earlier.groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
+    return near.union(more).union(copies.withColumn("similarity", F.lit(1.0)))
 
 
 def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
