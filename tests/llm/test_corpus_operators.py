@@ -134,6 +134,20 @@ def test_leaks_are_found_with_words_put_in_and_left_out(spark):
     assert {r["first_word"] for r in found} == {30}
 
 
+def test_leaks_are_found_up_to_the_allowed_edits(spark):
+    pick = random.Random(9)
+    words = ["".join(pick.choices("abcdefghij", k=5)) for _ in range(2000)]
+    items = [(i, pick.choices(words, k=pick.randrange(15, 60))) for i in range(300)]
+    docs = []
+    for i, text in items:
+        changed = pick.sample(range(len(text)), len(text) // 5)
+        edited = ["other" if at in changed else word for at, word in enumerate(text)]
+        docs.append((i, " ".join(pick.choices(words, k=pick.randrange(9)) + edited)))
+    benchmark = spark.createDataFrame([(i, " ".join(text)) for i, text in items], "item_id long, text string")
+    found = benchmark_leaks(spark.createDataFrame(docs, TEXT), benchmark).where("doc_id = item_id").count()
+    assert found >= 0.98 * len(items)
+
+
 def test_quotas_are_dealt_out_exactly(spark):
     quotas = {1: 1000, 2: 5, 3: 0, 4: 30_000}
     rows = deal_quotas(spark.createDataFrame(list(quotas.items()), "number int, quota long"), 3).collect()

@@ -8,9 +8,9 @@ steps make a key; texts that share a key are candidates, and the edit distance
 of their words decides.
 
 Documents start a walk at every second word and items at every word, so some
-start of a leaked item always lies on a start of the document.  Keys sample
-steps from the first 16 up to the first 64, as far as the item's own length
-allows, so long items are compared over long windows.
+start of a leaked item always lies on a start of the document.  Every key has
+coins and sampled steps of its own, so that walks parted by an edit under one
+key may stay together under another.
 """
 
 from __future__ import annotations
@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.textblocks import LETTERS_AND_DIGITS, blocks, mix, span_hashes, utf8, word_bounds
 
 STRIDE = 2
-SAMPLED = 8
+KEYS = 12
+REACH = 12
+SAMPLED = 7
 DISTINCT = 5
-REACHES = (16, 16, 16, 20, 20, 24, 24, 32, 32, 48, 48, 64)
 
 #: Items of more words are compared passage by passage.
 PASSAGE_WORDS = 128
@@ -37,8 +38,8 @@ PASSAGE_WORDS = 128
 FILTER_BITS = 1 << 24
 
 _RANDOM = np.random.default_rng(9)
-_COINS = _RANDOM.integers(0, 1 << 63, max(REACHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_STEPS = [np.sort(_RANDOM.choice(reach, SAMPLED, replace=False)) for reach in REACHES]
+_COINS = _RANDOM.integers(0, 1 << 63, (KEYS, REACH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_STEPS = [np.sort(_RANDOM.choice(REACH, SAMPLED, replace=False)) for _ in range(KEYS)]
 
 
 def word_walks(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,20 +49,20 @@ def word_walks(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     its steps fell on at least ``DISTINCT`` places inside the text; walks that
     linger on a few common words would match anywhere.
     """
-    keys = np.zeros((len(REACHES), len(starts)), dtype=np.uint64)
+    keys = np.zeros((KEYS, len(starts)), dtype=np.uint64)
     inside = np.ones(keys.shape, dtype=bool)
-    last, places = np.full(keys.shape, -1), np.zeros(keys.shape, dtype=np.int8)
-    at = starts.copy()
-    for step, coin in enumerate(_COINS):
-        word = words[at]
-        for key, steps in enumerate(_STEPS):
+    places = np.zeros(keys.shape, dtype=np.int8)
+    for key, (coins, steps) in enumerate(zip(_COINS, _STEPS)):
+        at, last = starts.copy(), np.full(len(starts), -1)
+        for step, coin in enumerate(coins[: steps[-1] + 1]):
+            word = words[at]
             if step in steps:
                 keys[key] = keys[key] * np.uint64(0x9E3779B97F4A7C15) + word
                 inside[key] &= word != 0
-                places[key] += last[key] != at
-                last[key] = at
-        at += ((word * coin) >> np.uint64(63)).astype(np.int64)
-    return mix(keys + np.arange(1, len(REACHES) + 1, dtype=np.uint64)[:, None]), inside & (places >= DISTINCT)
+                places[key] += last != at
+                last = at.copy()
+            at += ((word * coin) >> np.uint64(63)).astype(np.int64)
+    return mix(keys + np.arange(1, KEYS + 1, dtype=np.uint64)[:, None]), inside & (places >= DISTINCT)
 
 
 def _slots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
