@@ -210,6 +210,15 @@ def test_natural_order_scores_better_than_shuffled(spark, tables):
     assert score_texts(table(spark, []), train_network(table(spark, []))).count() == 0
 
 
+def test_rare_words_score_better_than_unseen_ones(spark):
+    pick = random.Random(3)
+    words = [f"word{i}" for i in range(3000)]
+    network = train_network(table(spark, [(i, " ".join(pick.sample(words, 3000))) for i in range(5)]))
+    texts = [(1, " ".join(words[:300])), (2, " ".join(f"unseen{i}" for i in range(300)))]
+    found = {r["doc_id"]: r["per_word"] for r in score_texts(table(spark, texts), network).collect()}
+    assert found[1] > found[2] + 1
+
+
 def test_copies_are_paired_with_the_first_of_their_text(spark):
     words = [f"w{i}" for i in range(200)]
     text, near = " ".join(words), " ".join([*words[:-1], "end"])
