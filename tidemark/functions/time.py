@@ -40,3 +40,17 @@ def format_utc(ts: Column, pattern: str) -> Column:
 def utc_hour(ts: Column) -> Column:
     """Start of the UTC hour holding ``ts``, whatever the session time zone."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
+
+
+# The first and last millisecond of the years 1 to 9999.
+_FIRST_MILLI, _LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
+
+
+def is_timestamp_millis(ms: Column) -> Column:
+    """True when epoch milliseconds fall in the years 1 to 9999."""
+    return ms.between(_FIRST_MILLI, _LAST_MILLI)
+
+
+def timestamp_of_millis(ms: Column) -> Column:
+    """The timestamp of epoch milliseconds; null outside the years 1 to 9999 (a feed may send nanoseconds)."""
+    return F.timestamp_millis(F.when(is_timestamp_millis(ms), ms))

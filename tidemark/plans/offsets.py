@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import delivery
 from tidemark.operators import offsets as ops
 from tidemark.plans.topics import records
 from tidemark.session import work_dir
@@ -222,3 +223,43 @@ SELECT cur.group_id, cur.topic, cur."partition", cur.day, cur.committed_offset,
           AND r."timestamp" < (CAST(cur.day + INTERVAL 1 DAY AS TIMESTAMP) AT TIME ZONE 'UTC')) AS pending
 FROM cur
 """
+
+
+def consumer_catch_up_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long records waited until each consumer group first committed past them."""
+    return delivery.catch_up_times(records(spark, tables_dir), commits(spark, tables_dir))
+
+
+CONSUMER_CATCH_UP_TIME_SQL = """
+WITH c AS (SELECT DISTINCT * FROM cursor_commits),
+r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_records),
+t AS (SELECT k.*, r."offset", (SELECT min(epoch_us(c.committed_at)) FROM c
+                               WHERE c.group_id = k.group_id AND c.topic = k.topic AND c."partition" = k."partition"
+                                 AND c.committed_offset > r."offset") - epoch_us(r."timestamp") AS us
+      FROM (SELECT DISTINCT group_id, topic, "partition" FROM c) k LEFT JOIN r USING (topic, "partition"))
+SELECT group_id, topic, "partition", count("offset") AS records, count(us) AS covered,
+       quantile_disc(us, 0.5) AS p50_us, quantile_disc(us, 0.99) AS p99_us, max(us) AS max_us
+FROM t GROUP BY ALL
+"""
+
+
+def consumer_reread_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many records each consumer group read once, again after rewinds, or not yet."""
+    return delivery.reread_counts(records(spark, tables_dir), commits(spark, tables_dir))
+
+
+CONSUMER_REREAD_REPORT_SQL = """
+WITH c AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, "partition"
+                                                 ORDER BY committed_at, commit_id) AS prev
+           FROM (SELECT DISTINCT * FROM cursor_commits)),
+r AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records),
+n AS (SELECT k.*, r."offset", (SELECT count(*) FROM c
+                               WHERE c.group_id = k.group_id AND c.topic = k.topic AND c."partition" = k."partition"
+                                 AND r."offset" < c.committed_offset AND (prev IS NULL OR r."offset" >= prev)) AS reads
+      FROM (SELECT DISTINCT group_id, topic, "partition" FROM c) k LEFT JOIN r USING (topic, "partition"))
+SELECT group_id, topic, "partition", count("offset") AS records,
+       count("offset") FILTER (WHERE reads = 0) AS unread, count("offset") FILTER (WHERE reads = 1) AS read_once,
+       count("offset") FILTER (WHERE reads > 1) AS reread,
+       coalesce(max(reads) FILTER (WHERE "offset" IS NOT NULL), 0) AS most_reads
+FROM n GROUP BY ALL
+"""

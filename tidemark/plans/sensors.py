@@ -107,3 +107,30 @@ SENSOR_DUPLICATE_READINGS_SQL = """
 SELECT line, count(*) AS copies, count(DISTINCT file_name) AS files, min(line_id) AS first_line_id
 FROM sensor_lines WHERE line <> '' GROUP BY line HAVING count(*) > 1
 """
+
+
+def sensor_tag_hourly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Irregular sensor readings as an hourly series: the time-weighted mean value per tag."""
+    return ops.hourly_means(ops.tagged_readings(sensor_lines(spark, tables_dir)))
+
+
+_TAGGED = _PARSED + """
+, t AS (
+  SELECT line_id, doc ->> '$.tag' AS tag, CAST(json_extract(doc, '$.sourceTime') AS BIGINT) AS src,
+         CASE WHEN json_type(doc, '$.statusCode') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(doc, '$.statusCode') AS BIGINT) END AS status,
+         CASE WHEN json_type(doc, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CAST(json_extract(doc, '$.value') AS DOUBLE) END AS v
+  FROM p WHERE json_type(doc, '$.tag') = 'VARCHAR' AND json_type(doc, '$.sourceTime') IN ('BIGINT', 'UBIGINT')
+  QUALIFY row_number() OVER (PARTITION BY tag, src ORDER BY line_id DESC) = 1
+)
+"""
+
+SENSOR_TAG_HOURLY_MEANS_SQL = _TAGGED + """
+, held AS (SELECT *, least(src + 3600000, coalesce(lead(src) OVER (PARTITION BY tag ORDER BY src), src + 3600000)) AS until
+           FROM t),
+cut AS (SELECT tag, v, h * 3600000 AS hour, least(until, (h + 1) * 3600000) - greatest(src, h * 3600000) AS ms
+        FROM (SELECT *, unnest([src // 3600000, src // 3600000 + 1]) AS h FROM held WHERE status = 0 AND v IS NOT NULL))
+SELECT tag, make_timestamp(hour * 1000) AS hour, CAST(sum(ms) AS BIGINT) AS good_ms, sum(v * ms) / sum(ms) AS mean_value
+FROM cut WHERE ms > 0 GROUP BY tag, hour
+"""
