@@ -6,6 +6,7 @@ import os
 import tempfile
 from datetime import datetime, timedelta
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -246,3 +247,34 @@ def test_a_second_run_goes_on_from_the_commits_of_the_first(spark):
     assert offsets_read("ck2") == [2, 3, 4, 5, 6]
     commits = spark.read.parquet(f"{work}/out/cursors").orderBy("committed_offset").collect()
     assert [(r["committed_offset"], r["consumer_ts"]) for r in commits] == [(5, t0 + timedelta(seconds=4)), (7, t0 + timedelta(seconds=6))]
+
+
+@pytest.mark.parametrize("failing", [1, 2])
+def test_a_stopped_consumer_loses_no_record_of_files_out_of_order(spark, monkeypatch, failing):
+    """The output of one batch fails; a run with a new checkpoint starts from what was committed."""
+    work, topics = _folder(spark), ["/s:t"]
+    for i, offsets in enumerate([(5, 6, 7), (0, 1, 2), (9, 3)]):
+        _land(spark, f"{work}/log", i, [_record("/s:t", 0, o) for o in offsets], RECORD_SCHEMA)
+    none = spark.createDataFrame([], record_jobs.COMMIT_SCHEMA)
+
+    def consume(checkpoint):
+        stream = record_stream(spark, f"{work}/log", max_files_per_trigger=1)
+        record_jobs.consume_audit_commit(spark, stream, none, f"{work}/out", checkpoint, topics, "g", archive=f"{work}/log")
+
+    write = record_jobs.write_batch
+
+    def broken(df, path, run, batch_id):
+        if path.endswith("/audit") and batch_id == failing:
+            raise OSError("no space left")
+        write(df, path, run, batch_id)
+
+    monkeypatch.setattr(record_jobs, "write_batch", broken)
+    with pytest.raises(Exception, match="no space left"):
+        consume(f"{work}/ck1")
+    committed = spark.read.parquet(f"{work}/out/cursors").agg(F.max("committed_offset")).first()[0]
+    assert committed == {1: 0, 2: 3}[failing]
+    monkeypatch.setattr(record_jobs, "write_batch", write)
+    consume(f"{work}/ck2")
+    audited = {r["offset"] for r in spark.read.parquet(f"{work}/out/audit").collect()}
+    assert audited == {0, 1, 2, 3, 5, 6, 7, 9}
+    assert spark.read.parquet(f"{work}/out/cursors").agg(F.max("committed_offset")).first()[0] == 10
