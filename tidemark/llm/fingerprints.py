@@ -12,8 +12,9 @@ the earliest one found.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,11 +63,26 @@ def fingerprint(text: pa.Array) -> pa.Array:
     return pa.array(rows, pa.binary())
 
 
-@F.pandas_udf(DoubleType())
-def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Share of equal values of two fingerprints."""
-    left, right = (np.frombuffer(b"".join(x), dtype="<u2").reshape(-1, FUNCTIONS) for x in (a, b))
-    return pd.Series((left == right).mean(axis=1))
+def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Share of equal values of two fingerprints, row by row."""
+    return (a == b).mean(axis=1)
+
+
+def _edited_prints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fingerprint the edited texts and compare them, and the next document's, with the fingerprint of the text."""
+    for block in blocks(batches, "edited"):
+        own, following = (
+            np.frombuffer(b"".join(block.column(c).to_pylist()), dtype="<u2").reshape(-1, FUNCTIONS) for c in ("print", "next_print")
+        )
+        edited = signatures(shingle_sets(block.column("edited"), SHINGLE_WORDS))
+        kept = ["doc_id", "n_chars", "sha256", "edited_sha256", "print"]
+        yield pa.RecordBatch.from_arrays(
+            [
+                *(block.column(c) for c in kept), pa.array([r.tobytes() for r in edited], pa.binary()),
+                pa.array(likeness(own, edited)), pa.array(likeness(own, following)),
+            ],
+            [*kept, "edited_print", "near_edited", "near_next"],
+        )
 
 
 @F.arrow_udf(DoubleType())
@@ -216,14 +232,17 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     following = F.coalesce("next_text", "text")
     edited = F.concat(F.substring("text", F.lit(1), size - cut), F.substring(following, F.lit(1), cut))
     changed = pairs.select(
-        "doc_id", size.cast("long").alias("n_chars"), "print", F.coalesce("next_print", "print").alias("next_print"),
-        _digest("text").alias("sha256"), edited.alias("edited"),
-    ).withColumn("edited_print", fingerprint("edited"))
-    return changed.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        F.lower(F.hex("print")).alias("fingerprint"), F.lower(F.hex("edited_print")).alias("edited_fingerprint"),
-        likeness("print", "edited_print").alias("near_edited"), likeness("print", "next_print").alias("near_next"),
-        "sha256",
+        "doc_id", size.cast("long").alias("n_chars"), _digest("text").alias("sha256"), F.sha2(edited, 256).alias("edited_sha256"),
+        "print", F.coalesce("next_print", "print").alias("next_print"), edited.alias("edited"),
+    )
+    printed = changed.mapInArrow(
+        _edited_prints,
+        "doc_id long, n_chars long, sha256 string, edited_sha256 string, print binary, edited_print binary, "
+        "near_edited double, near_next double",
+    )
+    return printed.select(
+        "doc_id", "n_chars", "edited_sha256", F.lower(F.hex("print")).alias("fingerprint"),
+        F.lower(F.hex("edited_print")).alias("edited_fingerprint"), "near_edited", "near_next", "sha256",
     )
 
 
