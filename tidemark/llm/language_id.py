@@ -23,6 +23,9 @@ from tidemark.llm.textblocks import blocks, code_points, utf8
 UNDETERMINED = "und"
 SYMBOLS = 64
 
+#: Texts of a language are sampled from so many buckets.
+BUCKETS = 64
+
 #: Documents are parsed in pieces of this many characters, many pieces at a time.
 PIECE = 512
 
@@ -145,7 +148,10 @@ def learn_languages(labelled: DataFrame, sample_documents: int = 100, sample_cha
     rows = labelled.where("text is not null and lang is not null").select(
         "lang", mark.alias("mark"), F.substring("text", place, F.lit(share)).alias("piece")
     ).distinct()
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("mark", "piece")))
+    # The first of a language are among the first of its buckets, so no task has to rank a whole language.
+    bucketed = Window.partitionBy("lang", F.pmod("mark", F.lit(BUCKETS))).orderBy("mark", "piece")
+    firsts = rows.withColumn("rank", F.row_number().over(bucketed)).where(F.col("rank") <= sample_documents)
+    ranked = firsts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("mark", "piece")))
     texts: dict[str, list[str]] = {}
     for row in ranked.where(F.col("rank") <= sample_documents).orderBy("lang", "rank").collect():
         texts.setdefault(row["lang"], []).append(row["piece"])
@@ -182,7 +188,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         found = pa.array(names[np.concatenate(best)], pa.string())
         return pa.StructArray.from_arrays([found, pa.array(np.concatenate(scores))], ["lang_pred", "score"])
 
-    predicted = docs.withColumn("_predicted", predict("text"))
+    # Spark repeats a deterministic function for every filter on its result.
+    predicted = docs.withColumn("_predicted", predict.asNondeterministic()("text"))
     return predicted.withColumns({c: F.col(f"_predicted.{c}") for c in ("lang_pred", "score")}).drop("_predicted")
 
 
