@@ -71,6 +71,20 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates(spark.createDataFrame([], TEXT)).count() == 0
 
 
+def test_near_duplicates_of_an_id_with_two_texts(spark):
+    """Each text keeps its own group, whatever other text shares its id."""
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in ("a", "b", "c"))
+    rows = [(1, one), (1, two), (5, two + " more"), (0, three + " more"), (3, three), (3, one + " more")]
+    found = near_duplicates(spark.createDataFrame(rows, TEXT).withColumn("hash", F.xxhash64("text"))).collect()
+    hashes = dict(zip([1, 2, 5, 0, 3, 4], [r[0] for r in spark.createDataFrame(rows, TEXT).select(F.xxhash64("text")).collect()]))
+    verdict = {r["text_hash"]: (r["component_id"], r["kept"]) for r in found}
+    assert {n: verdict[h] for n, h in hashes.items()} == {
+        1: (1, True), 2: (1, True), 5: (1, False), 0: (0, True), 3: (0, False), 4: (1, False)
+    }
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame([*rows, rows[0]], TEXT), "").collect()
+    assert sorted(tuple(r) for r in kept) == sorted([rows[0], rows[1], rows[3]])
+
+
 def plain_removal(rows):
     seen, out = set(), {}
     for doc_id, text in sorted(rows):
@@ -216,6 +230,20 @@ def test_language_stage_labels_texts_and_keeps_those_with_letters(spark):
     assert {r["doc_id"]: r["lang"] for r in kept} == {1: None, 2: None, 3: None}
 
 
+def test_stages_take_odd_tables(spark, tmp_path):
+    """Empty tables, and columns named like those the stages work with."""
+    extra = ["score", "lang_pred", "text_hash", "kept", "spans", "doc", "key", "size"]
+    schema = f"doc_id long, text string, lang string, source string, {', '.join(f'{c} string' for c in extra)}"
+    rows = [(i, f"alpha beta gamma delta number{i} epsilon zeta", "x", "s", *extra) for i in range(5)]
+    spark.createDataFrame([(1, "none of these words")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for table in (rows, []):
+        docs = spark.createDataFrame(table, schema)
+        for stage, run in corpus_pipeline.STAGES[:-1]:
+            docs = run(spark, docs, str(tmp_path))
+            assert sorted(tuple(r) for r in docs.collect()) == table, stage
+        assert (corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() > 0) == bool(table)
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark):
     folder = os.environ["TEST_DATA_DIR"]
     for name in ("sf0.001", "odd"):

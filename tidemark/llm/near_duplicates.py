@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +33,9 @@ MANTISSA_BITS = 10
 BAND_REGISTERS = 4
 EMPTY = np.uint16(0xFFFF)
 
+#: Columns that tell sets apart: their size and two sums of hashes.
+WHOLE_SET = ["n_shingles", "sum_1", "sum_2"]
+
 #: How far below the threshold an estimate may lie and still be confirmed: seven standard errors.
 ESTIMATE_MARGIN = 0.25
 
@@ -81,20 +83,22 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_
     return np.clip(((a == b).mean(axis=1) - chance) / (1 - chance), 0, 1)
 
 
+def _whole_set(sets: list[np.ndarray]) -> list[pa.Array]:
+    """Size and two sums of hashes, which only equal sets share."""
+    sums = [np.array([mix(s ^ np.uint64(salt)).sum(dtype=np.uint64) for s in sets], dtype=np.uint64) for salt in (3, 5)]
+    return [pa.array([len(s) for s in sets], pa.int64()), *(pa.array(x.view(np.int64)) for x in sums)]
+
+
 def _sketch(shingle_words: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             sets = shingle_sets(block.column("text"), shingle_words)
-            sums = [np.array([mix(s ^ np.uint64(salt)).sum(dtype=np.uint64) for s in sets]) for salt in (3, 5)]
             yield pa.RecordBatch.from_arrays(
                 [
-                    block.column("doc_id"),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(sums[0].astype(np.uint64).view(np.int64)),
-                    pa.array(sums[1].astype(np.uint64).view(np.int64)),
+                    block.column("doc_id"), block.column("text_hash"), *_whole_set(sets),
                     pa.array([r.tobytes() for r in registers(sets)], pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "sum_1", "sum_2", "registers"],
+                ["doc_id", "text_hash", *WHOLE_SET, "registers"],
             )
 
     return run
@@ -117,16 +121,16 @@ def _sets(shingle_words: int):
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             values = pa.array(np.concatenate(sets).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), values)], ["id", "shingles"]
+                [block.column("id"), pa.ListArray.from_arrays(pa.array(offsets), values)], ["id", "shingles"]
             )
 
     return run
 
 
-@F.pandas_udf(DoubleType())
-def _estimate(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
-    left, right = (np.frombuffer(b"".join(x), dtype=np.uint16).reshape(-1, BUCKETS) for x in (a, b))
-    return pd.Series(estimated_similarity(left, right, size_a.to_numpy(float), size_b.to_numpy(float)))
+@F.arrow_udf(DoubleType())
+def _estimate(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
+    left, right = (np.frombuffer(b"".join(x.to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS) for x in (a, b))
+    return pa.array(estimated_similarity(left, right, *(x.to_numpy().astype(float) for x in (size_a, size_b))))
 
 
 def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -217,13 +221,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     Takes ``doc_id`` and ``text``; other columns are ignored.  Returns a row
     per input row: ``doc_id``, ``n_shingles`` (size of its set),
-    ``component_id`` (smallest id reachable over links, its own included) and
-    ``kept`` (it is that smallest id).
+    ``component_id`` (smallest id reachable over links, its own included),
+    ``kept`` (it is that smallest id) and ``text_hash`` (``xxhash64`` of the text).
 
     A text of fewer words than a run has its whole sequence as its one run.  A
     null text or one without words has an empty set and no links.  Rows with a
     null id have no links, a null ``component_id``, and are kept.  Rows that
-    repeat an id are judged each by its own text.
+    repeat an id are judged each by its own text.  An empty table gives an
+    empty result.
 
     Equal sets fold into one class before any comparison.  In a shared band
     every class is compared with the hub, the one that shares most bands in
@@ -232,23 +237,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     space = Workspace(docs, "near-duplicates")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    whole_set = "n_shingles long, sum_1 long, sum_2 long"
     sketched = space.save(
-        texts.mapInArrow(
-            _sketch(shingle_words), f"doc_id {id_type}, n_shingles long, sum_1 long, sum_2 long, registers binary"
-        )
+        texts.mapInArrow(_sketch(shingle_words), f"doc_id {id_type}, text_hash long, {whole_set}, registers binary")
+        .withColumn("row", F.monotonically_increasing_id())
+    )
+    # A class is named by its first row, since an id may come with several texts.
+    classes = space.save(
+        sketched.where("n_shingles > 0 and doc_id is not null").groupBy(*WHOLE_SET)
+        .agg(F.min("row").alias("id"), F.min("doc_id").alias("first_doc"))
     )
-    whole_set = ["n_shingles", "sum_1", "sum_2"]
-    classes = sketched.where("n_shingles > 0").groupBy(*whole_set).agg(F.min("doc_id").alias("id"))
-    member_of = sketched.select("doc_id", *whole_set).join(classes, whole_set, "left")
-    firsts = classes.where("id is not null").select("id", *whole_set)
     sketches = space.save(
-        sketched.withColumnRenamed("doc_id", "id")
-        .join(firsts, ["id", *whole_set], "left_semi")
-        .select("id", "n_shingles", "registers")
+        sketched.withColumnRenamed("row", "id").join(classes, "id", "left_semi").select("id", "doc_id", "text_hash", "n_shingles", "registers")
     )
 
-    bands = sketches.select("id", "registers").mapInArrow(_bands, f"id {id_type}, band long")
+    bands = sketches.select("id", "registers").mapInArrow(_bands, "id long, band long")
     shared_bands = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     shared = space.save(bands.join(shared_bands, "band"))
     busy = shared.groupBy("id").agg(F.sum("members").alias("busy"))
@@ -257,20 +261,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     pairs_of_hub = space.save(spokes.select("id", F.col("b").alias("hub")).distinct())
     pairs = pairs_of_hub.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
-    wanted = shared.select(F.col("id").alias("doc_id")).distinct()
+    wanted = sketches.select("id", "doc_id", "text_hash").join(shared.select("id").distinct(), "id", "left_semi")
     sets = space.save(
-        texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(shingle_words), f"id {id_type}, shingles array<long>")
+        texts.join(wanted, ["doc_id", "text_hash"]).select("id", "text").mapInArrow(_sets(shingle_words), "id long, shingles array<long>")
     )
-    links = space.save(_confirmed(pairs, sketches, sets, percent))
+    slim = sketches.select("id", "n_shingles", "registers")
+    links = space.save(_confirmed(pairs, slim, sets, percent))
     groups = connected_components(links, space)
 
     more = space.save(_links_within(pairs_of_hub, groups, sets, percent))
     groups = connected_components(links.union(more), space)
 
+    least = groups.join(classes, "id").groupBy("component").agg(F.min("first_doc").alias("least"))
+    found = classes.join(groups.join(least, "component").select("id", "least"), "id", "left").select(
+        *WHOLE_SET, F.coalesce("least", "first_doc").alias("least")
+    )
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id"))
     return (
-        member_of.join(groups, "id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
-        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+        sketched.join(found, WHOLE_SET, "left")
+        .select("doc_id", "n_shingles", component.alias("component_id"), "text_hash")
+        .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"), "text_hash")
     )
 
 
