@@ -22,44 +22,59 @@ from tidemark.llm.tables import Workspace
 def keep_texts_with_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Label documents without a language with the one of their text; drop null texts and texts without a letter.
 
-    If no document has a label, no language can be learned and all stay without one.
+    If no document has a label, no language can be learned and all stay without
+    one.  Rows that repeat an id are judged each; an empty table stays empty.
     """
-    predicted = identify_languages(docs.drop("score", "lang_pred"), learn_languages(docs))
+    packed = docs.select("text", F.struct(docs.columns).alias("doc"))
     found = F.nullif(F.col("lang_pred"), F.lit(UNDETERMINED))
-    kept = predicted.where(found.isNotNull() | F.col("text").rlike(r"\p{L}"))
-    return kept.withColumn("lang", F.coalesce("lang", found)).select(docs.columns)
+    kept = identify_languages(packed, learn_languages(docs)).where(found.isNotNull() | F.col("text").rlike(r"\p{L}"))
+    label = F.coalesce("doc.lang", found)
+    return kept.select(*(label.alias(c) if c == "lang" else F.col(f"doc.{c}").alias(c) for c in docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Of rows that repeat an id, one of each text stays.  Rows with a null id
-    are all kept.
+    Rows that repeat an id are judged each by its own text; of those that
+    repeat the text too, one stays.  Rows with a null id are all kept.
     """
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    leave = Workspace(docs, "duplicates").save(dropped.withColumn("again", F.lit(False)).union(repeated.withColumn("again", F.lit(True))))
-    firsts = docs.join(leave.where("again").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    firsts = firsts.join(leave.where("not again").select("doc_id"), "doc_id", "left_anti")
-    return docs.join(leave.select("doc_id"), "doc_id", "left_anti").select(docs.columns).union(firsts.select(docs.columns))
+    row, space = ["doc_id", "text_hash"], Workspace(docs, "duplicates")
+    judged = near_duplicates(docs).where("doc_id is not null").groupBy(*row).agg(F.min("kept").alias("kept"), F.count("*").alias("n"))
+    leave = space.save(judged.where("not kept or n > 1").select(*row, "kept"))
+    packed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct(docs.columns).alias("doc"))
+    firsts = packed.join(leave.where("kept").select(*row), row, "left_semi").dropDuplicates(row)
+    return packed.join(leave.select(*row), row, "left_anti").union(firsts).select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    leaking = Workspace(docs, "leaks").save(leaks.select("doc_id").distinct())
-    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a benchmark item.
+
+    Rows that repeat an id are judged each by its own text.  Null and empty
+    texts hold no item; an empty benchmark or table changes nothing.
+    """
+    row = F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text")).alias("row")
+    leaks = benchmark_leaks(docs.select(row.alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    leaking = Workspace(docs, "leaks").save(leaks.select(F.col("doc_id").alias("row")).distinct())
+    return docs.select(row, F.struct(docs.columns).alias("doc")).join(leaking, "row", "left_anti").select("doc.*")
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data, and terms that disclose it, by their kind in brackets."""
+    """Replace personal data, and terms that disclose it, by their kind in brackets.
+
+    Null and empty texts stay as they are, repeated rows are treated alike, and
+    an empty table stays empty.
+    """
     found = personal_data(docs.select("doc_id", "text", F.struct(docs.columns).alias("doc")))
     clean = sanitized(F.col("text"), F.col("spans"))
     return found.select(*(clean.alias(c) if c == "text" else F.col(f"doc.{c}").alias(c) for c in docs.columns))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix sources weighing 1, 2, 3, 1, 2, 3 and so on: (shard, doc_id, source, text) in shuffled order."""
+    """Mix sources weighing 1, 2, 3, 1, 2, 3 and so on: (shard, doc_id, source, text) in shuffled order.
+
+    Texts without words have no size and are never drawn; a null source is one
+    of its own, repeated rows are drawn each, and an empty table gives no texts.
+    """
     return mixed_texts(mix_sources(docs, (F.col("number") - 1) % 3 + 1))
 
 
