@@ -162,6 +162,25 @@ def test_leaks_are_found_up_to_the_allowed_edits(spark):
     assert found >= 0.98 * len(items)
 
 
+def test_short_and_long_items_are_held_to_the_whole_item(spark):
+    pick = random.Random(10)
+    words = ["".join(pick.choices("abcdefghij", k=5)) for _ in range(3000)]
+    long, around = pick.choices(words, k=400), pick.choices(words, k=60)
+    spoilt = [w if i % 100 > 15 else "other" for i, w in enumerate(long)]
+    items = [(1, "Who wrote War and Peace?"), (2, "capital of France"), (3, "yes"), (4, " ".join(long)), (5, "a a " * 40)]
+    docs = {
+        10: [*around[:7], "who", "wrote", "war,", "and", "peace", *around], 11: ["The", "capital", "of", "france"],
+        12: ["who", "wrote", "war", "and", "play", "yes"], 13: around + long + around, 14: around + long[:100] + around,
+        15: around + long[:280] + around, 16: around + long[:340] + around, 17: around + spoilt + around, 18: ["a"] * 85, 19: ["a"] * 60,
+    }
+    found = benchmark_leaks(
+        spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], TEXT), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    places = {(r["doc_id"], r["item_id"]): r["first_word"] for r in found}
+    assert set(places) == {(10, 1), (11, 2), (13, 4), (16, 4), (17, 4), (18, 5)}
+    assert (places[10, 1], places[11, 2], places[13, 4]) == (7, 1, 60)
+
+
 def test_quotas_are_dealt_out_exactly(spark):
     quotas = {1: 1000, 2: 5, 3: 0, 4: 30_000}
     rows = deal_quotas(spark.createDataFrame(list(quotas.items()), "number int, quota long"), 3).collect()

@@ -11,6 +11,8 @@ Documents start a walk at every second word and items at every word, so some
 start of a leaked item always lies on a start of the document.  Every key has
 coins and sampled steps of its own, so that walks parted by an edit under one
 key may stay together under another.
+
+Texts too short for a walk are found as they stand, by the hash of all their words.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.textblocks import LETTERS_AND_DIGITS, blocks, mix, span_hashes, utf8, word_bounds
+from tidemark.llm.textblocks import LETTERS_AND_DIGITS, blocks, mix, shingle_hashes, span_hashes, utf8, word_bounds
 
 STRIDE = 2
 KEYS = 12
@@ -31,9 +33,12 @@ REACH = 12
 SAMPLED = 7
 DISTINCT = 5
 
-#: Items of more words are compared passage by passage.
+#: Items of more words are compared passage by passage, and their edits added up.
 PASSAGE_WORDS = 128
 
+#: Marks the key of a passage too short for walks: the hash of all its words.
+WHOLE = -1
+
 #: Bits of the filter that tells which keys items have; its size does not depend on the benchmark.
 FILTER_BITS = 1 << 24
 
@@ -100,19 +105,24 @@ def _best_end(item: str, window: str, skipped: int) -> tuple[int, int]:
     return best
 
 
+#: What is known of a passage found in a document: whose it is, its size, and the size of the whole item.
+PASSAGE = ["doc_id", "item_id", "passage", "chars", "item_chars", "n_words"]
+
+
 def _verified(percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = [], []
-            columns = (batch.column(c).to_pylist() for c in ("item_words", "window", "origin", "word"))
-            for row, (item, window, origin, word) in enumerate(zip(*columns)):
+            columns = (batch.column(c).to_pylist() for c in ("item_words", "item_chars", "window", "origin", "word"))
+            for row, (item, item_chars, window, origin, word) in enumerate(zip(*columns)):
                 edits, start = best_match(item, window)
-                if edits * 100 <= len(item) * (100 - percent):
+                # Of a longer item, a passage with more edits may be made up for by the others.
+                if edits * 100 <= item_chars * (100 - percent) and edits < len(item):
                     rows.append(row)
                     found.append((word - window[start:origin].count(" ") + window[origin:start].count(" "), edits))
             first, edits = np.array(found, dtype=np.int64).reshape(-1, 2).T
-            ids = [batch.column(c).take(pa.array(rows, pa.int64())) for c in ("doc_id", "item_id", "n_words")]
-            yield pa.RecordBatch.from_arrays([*ids, pa.array(first), pa.array(edits)], ["doc_id", "item_id", "n_words", "first_word", "edits"])
+            kept = [batch.column(c).take(pa.array(rows, pa.int64())) for c in PASSAGE]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(first), pa.array(edits)], [*PASSAGE, "first_word", "edits"])
 
     return run
 
@@ -122,31 +132,73 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return data, *word_bounds(data, offsets, LETTERS_AND_DIGITS)
 
 
-def _item_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        data, starts, ends, offsets = _words(block.column("text"))
-        hashes = span_hashes(data, starts, ends)
-        rows: list[tuple] = []
-        for item, (low, high) in enumerate(zip(offsets[:-1], offsets[1:])):
-            parts = -(-(high - low) // PASSAGE_WORDS)
-            cuts = np.linspace(low, high, parts + 1).astype(int) if parts else []
-            for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-                text = b" ".join(data[s:e].tobytes() for s, e in zip(starts[a:b], ends[a:b])).decode(errors="replace")
-                keys, inside = word_walks(np.append(hashes[a:b], np.uint64(0)), np.arange(b - a))
-                _, shifts = np.nonzero(inside)
-                leads = np.cumsum([0, *(len(word) + 1 for word in text.split(" "))])[shifts]
-                slots = _slots(keys[inside])
-                rows += zip(
-                    [item] * len(shifts), [part] * len(shifts), [text] * len(shifts), [int(b - a)] * len(shifts),
-                    shifts.tolist(), leads.tolist(), keys[inside].view(np.int64).tolist(), slots[0].tolist(), slots[1].tolist(),
+def _item_keys(least_words: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            data, starts, ends, offsets = _words(block.column("text"))
+            hashes = span_hashes(data, starts, ends)
+            rows: list[tuple] = []
+            for item, (low, high) in enumerate(zip(offsets[:-1], offsets[1:])):
+                if high - low < least_words:
+                    continue
+                cuts = np.linspace(low, high, -(-(high - low) // PASSAGE_WORDS) + 1).astype(int)
+                texts = [
+                    b" ".join(data[s:e].tobytes() for s, e in zip(starts[a:b], ends[a:b])).decode(errors="replace")
+                    for a, b in zip(cuts[:-1], cuts[1:])
+                ]
+                for part, (a, b, text) in enumerate(zip(cuts[:-1], cuts[1:], texts)):
+                    keys, inside = word_walks(np.append(hashes[a:b], np.uint64(0)), np.arange(b - a))
+                    _, shifts = np.nonzero(inside)
+                    leads = np.cumsum([0, *(len(word) + 1 for word in text.split(" "))])[shifts]
+                    keys = keys[inside]
+                    # Documents do not start a walk at every word, so one start of an item is not enough.
+                    if len(np.unique(shifts % STRIDE)) < STRIDE:
+                        whole, _ = shingle_hashes(hashes[a:b], np.array([0, b - a]), b - a)
+                        keys, shifts, leads = np.append(keys, whole), np.append(shifts, WHOLE), np.append(leads, b - a)
+                    slots, same = _slots(keys), (item, part, text, sum(map(len, texts)), int(high - low))
+                    rows += [
+                        (*same, *own) for own in
+                        zip(shifts.tolist(), leads.tolist(), keys.view(np.int64).tolist(), slots[0].tolist(), slots[1].tolist())
+                    ]
+            if rows:
+                item, *rest = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [block.column("item_id").take(pa.array(item)), *map(pa.array, rest)],
+                    ["item_id", "passage", "item_words", "item_chars", "n_words", "shift", "lead", "key", "slot_1", "slot_2"],
                 )
-        if rows:
-            item, *rest = zip(*rows)
+
+    return run
+
+
+def _may_be_known(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    first, second = _slots(keys)
+    return ((known[first >> 3] >> (first & 7)) & (known[second >> 3] >> (second & 7)) & 1).astype(bool)
+
+
+def _document_runs(known: np.ndarray, lengths: list[int]):
+    """Runs of as many words as short passages have, where they may be such a passage."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            data, starts, ends, offsets = _words(block.column("text"))
+            hashes, found = span_hashes(data, starts, ends), []
+            for length in lengths:
+                keys, run_offsets = shingle_hashes(hashes, offsets, length)
+                for at in np.flatnonzero(_may_be_known(known, keys)):
+                    row = int(np.searchsorted(run_offsets, at, side="right")) - 1
+                    word = int(at - run_offsets[row])
+                    spans = range(offsets[row] + word, min(offsets[row] + word + length, offsets[row + 1]))
+                    text = b" ".join(data[starts[i] : ends[i]].tobytes() for i in spans)
+                    found.append((row, int(keys[at].view(np.int64)), word, text.decode(errors="replace")))
+            row, *rest = zip(*found) if found else ((), (), (), ())
+            types = (pa.int64(), pa.int64(), pa.string())
             yield pa.RecordBatch.from_arrays(
-                [block.column("item_id").take(pa.array(item)), *map(pa.array, rest)],
-                ["item_id", "passage", "item_words", "n_words", "shift", "lead", "key", "slot_1", "slot_2"],
+                [block.column("doc_id").take(pa.array(row, pa.int64())), *(pa.array(c, t) for c, t in zip(rest, types))],
+                ["doc_id", "key", "first_word", "run"],
             )
 
+    return run
+
 
 def _document_keys(known: np.ndarray, reach: int):
     """Starts that may share a key with an item, with ``reach`` characters on either side."""
@@ -160,8 +212,7 @@ def _document_keys(known: np.ndarray, reach: int):
             words[np.arange(len(starts)) + owner] = span_hashes(data, starts, ends)
             from_words = np.flatnonzero((np.arange(len(starts)) - offsets[owner]) % STRIDE == 0)
             keys, _ = word_walks(words, from_words + owner[from_words])
-            first, second = _slots(keys)
-            hit = ((known[first >> 3] >> (first & 7)) & (known[second >> 3] >> (second & 7)) & 1).astype(bool)
+            hit = _may_be_known(known, keys)
             windows = np.flatnonzero(hit.any(axis=0))
             at = from_words[windows]
             letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
@@ -186,7 +237,7 @@ def _document_keys(known: np.ndarray, reach: int):
     return run
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80, least_words: int = 3) -> DataFrame:
     """Where documents hold a benchmark item with at most ``100 - percent`` edits per 100 characters of the item.
 
     Takes ``doc_id`` and ``text``, and ``item_id`` and ``text`` of the
@@ -195,15 +246,18 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) ->
     ``first_word`` (where the best match starts, words from 0), ``n_words``
     and ``edits``.
 
-    An item needs about eight words to have a key; shorter ones, null and empty
-    texts match nothing.  An item of more than 128 words is compared in
-    passages, and one found passage is a leak.  Repeated rows count as one;
+    An item needs about eight words to have a key; shorter ones are found only
+    without edits, and those of fewer than ``least_words`` words, which any text
+    might hold, not at all.  An item of more than 128 words is compared in
+    passages; their edits are added up, and one that is not found counts as
+    left out whole.  Null and empty texts match nothing.  Repeated rows count as one;
     null ids are kept as an id of their own.  Either table may be empty.
     """
     item_type, doc_type = (df.schema[c].dataType.simpleString() for df, c in ((benchmark, "item_id"), (docs, "doc_id")))
     items = benchmark.select("item_id", "text").mapInArrow(
-        _item_keys,
-        f"item_id {item_type}, passage long, item_words string, n_words long, shift long, lead long, key long, slot_1 long, slot_2 long",
+        _item_keys(least_words),
+        f"item_id {item_type}, passage long, item_words string, item_chars long, n_words long, "
+        "shift long, lead long, key long, slot_1 long, slot_2 long",
     )
     slots = items.select(F.explode(F.array(F.col("slot_1") + 1, F.col("slot_2") + 1)).alias("slot"))
     known = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
@@ -226,20 +280,35 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) ->
     begin = F.greatest(F.col("before") - F.col("lead") - allowed, F.lit(0))
     window = F.substring("context", (begin + 1).cast("int"), (F.col("before") - begin + size - F.col("lead") + allowed).cast("int"))
     candidates = (
-        starts.join(items.drop("slot_1", "slot_2"), "key")
-        .groupBy("doc_id", "item_id", "passage", (F.col("word") - F.col("shift")).alias("diagonal"), "n_words")
+        starts.join(items.where(F.col("shift") != WHOLE).drop("slot_1", "slot_2"), "key")
+        .groupBy("doc_id", "item_id", "passage", (F.col("word") - F.col("shift")).alias("diagonal"), "item_chars", "n_words")
         .agg(
             F.min(F.struct("word", (F.col("before") - begin).alias("origin"), window.alias("window"))).alias("place"),
             F.min("item_words").alias("item_words"),
         )
-        .select("doc_id", "item_id", "n_words", "item_words", "place.*")
+        .select(*(F.length("item_words").cast("long").alias(c) if c == "chars" else c for c in PASSAGE), "item_words", "place.*")
     )
-    verified = candidates.mapInArrow(
-        _verified(percent), f"doc_id {doc_type}, item_id {item_type}, n_words long, first_word long, edits long"
+    schema = f"doc_id {doc_type}, item_id {item_type}, passage long, chars long, item_chars long, n_words long, first_word long, edits long"
+    found = candidates.mapInArrow(_verified(percent), schema)
+
+    whole = items.where(F.col("shift") == WHOLE)
+    lengths = sorted(r["lead"] for r in whole.select("lead").distinct().collect())
+    if lengths:
+        runs = docs.select("doc_id", "text").mapInArrow(
+            _document_runs(known, lengths), f"doc_id {doc_type}, key long, first_word long, run string"
+        )
+        exact = runs.join(whole, "key").where("run = item_words").withColumn("chars", F.length("run").cast("long"))
+        found = found.union(exact.select(*PASSAGE, "first_word", F.lit(0).cast("long").alias("edits")))
+
+    passages = found.groupBy("doc_id", "item_id", "passage", "chars", "item_chars", "n_words").agg(
+        F.min(F.struct("edits", "first_word")).alias("best")
     )
+    edits = F.col("item_chars") - F.sum(F.col("chars") - F.col("best.edits"))
     return (
-        verified.groupBy("doc_id", "item_id")
-        .agg(F.min(F.struct("edits", "first_word", "n_words")).alias("best"))
+        passages.groupBy("doc_id", "item_id", "item_chars", "n_words")
+        .agg(F.min_by("best.first_word", "passage").alias("first_word"), edits.alias("edits"))
+        .where(F.col("edits") * 100 <= F.col("item_chars") * (100 - percent))
+        .groupBy("doc_id", "item_id").agg(F.min(F.struct("edits", "first_word", "n_words")).alias("best"))
         .select("doc_id", "item_id", "best.first_word", "best.n_words", "best.edits")
     )
 
