@@ -58,6 +58,7 @@ def test_split_whitespace_runs(spark):
 # Made-up payloads for these tests, some deliberately broken.
 JSON_CASES = [
     ('{"a":1}', True),
+    ('{"a":1,"a":2}', True),
     ('{"a":1}}', True),  # one surplus brace is accepted
     ('{"a":1}} ', True),
     ('{"a":1}}}', False),

@@ -137,3 +137,37 @@ def test_a_late_reading_joins_two_sessions(spark):
 
     assert session_lengths([0, 5, 12, 18]) == [(2, 1), (2, 0)]
     assert session_lengths([0, 5, 12, 18, 9]) == [(5, 2)]
+
+
+def _telemetry(*payloads):
+    return [(b"v", p.encode(), "/srv/fleet:telemetry", 0, i, datetime(2026, 2, 2)) for i, p in enumerate(payloads)]
+
+
+def test_times_beyond_any_timestamp_do_not_end_a_job(spark):
+    """A made-up reading stamped in nanoseconds and one at the end of the 64-bit range."""
+    times = [1770000000000, 1770000000000000000, 9223372036854775807, -9223372036854775808]
+    readings = [f'{{"sourceTime":{t},"serverTime":{t},"statusCode":0}}' for t in times]
+    records = spark.createDataFrame(_telemetry(*readings), RECORD_SCHEMA)
+    parsed = payloads.telemetry_records(records)
+    by_hour = {r["hour"]: r["readings"] for r in payloads.latency_percentiles(parsed).collect()}
+    assert by_hour == {datetime(2026, 2, 2, 2): 1, None: 3}
+    assert sorted(r["readings"] for r in payloads.status_windows(parsed).collect()) in ([1], [1, 3])
+    assert sum(r["readings"] for r in payloads.reporting_sessions(records).collect()) == 4
+    chat = [(None, f'{{"contents":"hi","time":{t}}}'.encode(), "/c:r", 0, i, datetime(2026, 2, 2)) for i, t in enumerate(times)]
+    lines = payloads.render_chat(payloads.chat_messages(spark.createDataFrame(chat, RECORD_SCHEMA), ["/c:r"])).collect()
+    assert [r["valid"] for r in lines] == [True] * 4 and sum(r["line"] is not None for r in lines) == 1
+
+
+def test_only_null_and_missing_values_are_bad(spark):
+    base = '{"sourceTime":1770000000000,"serverTime":1770000000000,"statusCode":0'
+    records = spark.createDataFrame(_telemetry(base + ',"value":"n/a"}', base + ',"value":null}', base + "}", base + ',"value":1}'), RECORD_SCHEMA)
+    counts = payloads.status_windows(payloads.telemetry_records(records)).collect()
+    assert [(r["readings"], r["bad_value_readings"]) for r in counts] == [(4, 2)]
+
+
+def test_an_empty_key_is_a_key(spark):
+    rows = [(key, b"v", "/s:t", 0, i, datetime(2026, 2, 2)) for i, key in enumerate([b"", b"", None])]
+    found = topics.approx_distinct_keys(spark.createDataFrame(rows, RECORD_SCHEMA)).first()
+    assert (found["records"], found["distinct_keys"]) == (3, 1.0)
+    none = topics.approx_distinct_keys(spark.createDataFrame(rows[2:], RECORD_SCHEMA)).first()
+    assert none["distinct_keys"] == 0.0

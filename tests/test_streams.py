@@ -75,10 +75,11 @@ def test_sensor_counts_survive_a_restart(spark):
     sample = [os.path.join(f"{landing}/part=0000", f) for f in os.listdir(f"{landing}/part=0000") if f.startswith("part-")][0]
     line_jobs.sensor_status_counts(spark, sample, landing, f"{work}/out", f"{work}/ck", table_name="sensor_counts_a")
     assert {(r.statusCode, r["count"]) for r in spark.table("sensor_counts_a").collect()} == {(0, 2)}
-    # Made-up error text: a line that is not JSON.
-    _land(spark, landing, 1, [(SENSOR,), ("sensor offline",), ("",)], "value string", fmt="text")
+    # Made-up lines that are not one JSON object.
+    broken = [("sensor offline",), ("  ",), (SENSOR + "}",), (SENSOR[:-1] + " x",)]
+    _land(spark, landing, 1, [(SENSOR,), ("",), *broken], "value string", fmt="text")
     line_jobs.sensor_status_counts(spark, sample, landing, f"{work}/out", f"{work}/ck", table_name="sensor_counts_b")
-    assert {(r.statusCode, r["count"]) for r in spark.table("sensor_counts_b").collect()} == {(0, 3), (None, 1)}
+    assert {(r.statusCode, r["count"]) for r in spark.table("sensor_counts_b").collect()} == {(0, 3), (None, 4)}
 
 
 def _record(topic, partition, offset, value=b"v", key=None, minute=0):

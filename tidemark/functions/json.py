@@ -14,9 +14,12 @@ casts (the string ``"12"`` would otherwise read as the integer 12).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# An object may repeat a name, and the last value counts.  Spark takes that from the session when it analyses an expression.
+_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
 _LEADING_BRACE = r"^[ \t\n\r]*\{"
 _TRAILING_BRACE = r"\}[ \t\n\r]*$"
 
@@ -48,8 +51,12 @@ def json_object(text: Column, allow_surplus_brace: bool = True) -> Column:
 
     With ``allow_surplus_brace`` a single extra ``}`` at the end (before any
     trailing white space) is ignored when the text does not parse as is.
+    When an object repeats a name, the last value counts.
     The text is parsed once per row (twice only for the surplus-brace form).
     """
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set(_REPEATED_NAMES, "true")
 
     def parse(t: Column) -> Column:
         parsed = _strict_single_value(t)

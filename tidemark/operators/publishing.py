@@ -81,3 +81,18 @@ def next_offsets(records: DataFrame, topic: str) -> DataFrame:
         .groupBy("partition")
         .agg((F.max("offset") + 1).alias("first_offset"))
     )
+
+
+def publish_live(messages: DataFrame, bootstrap_servers: str, topic: str | None = None) -> None:
+    """Write messages to a live topic in one batch; the broker assigns partitions and offsets.
+
+    Takes ``value`` and, where they exist, ``key``, ``topic``, ``partition`` and
+    ``headers``.  Without ``topic`` every row must name its own.  Delivery is at
+    least once: a task that is repeated sends its messages again.
+    """
+    columns = [c for c in ("key", "value", "topic", "partition", "headers") if c in messages.columns]
+    if topic is None and "topic" not in columns:
+        raise ValueError("name a topic, or give the messages a topic column")
+    rows = messages.select(*columns) if topic is None else messages.select(*(c for c in columns if c not in ("topic", "partition")))
+    options = {"kafka.bootstrap.servers": bootstrap_servers} | ({"topic": topic} if topic else {})
+    rows.write.format("kafka").options(**options).save()

@@ -194,13 +194,13 @@ def redelivery(records: DataFrame) -> DataFrame:
 
 def encoding_report(records: DataFrame) -> DataFrame:
     """Per topic: null keys and values, and those that are not valid UTF-8."""
-    recs = distinct_records(records.select(*RECORD_KEY, "key", "value"))
+    recs = distinct_records(records.select(*RECORD_KEY, *(is_valid_utf8(F.col(c)).alias(c) for c in ("key", "value"))))
     return recs.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("key").isNull()).alias("null_keys"),
-        F.count_if(~is_valid_utf8(F.col("key"))).alias("bad_keys"),
+        F.count_if(~F.col("key")).alias("bad_keys"),
         F.count_if(F.col("value").isNull()).alias("null_values"),
-        F.count_if(~is_valid_utf8(F.col("value"))).alias("bad_values"),
+        F.count_if(~F.col("value")).alias("bad_values"),
     )
 
 
@@ -215,10 +215,12 @@ def approx_distinct_keys(records: DataFrame, lg_k: int = 15) -> DataFrame:
     (0.6% at the default).  The sketches merge, so hourly estimates can be
     rolled up with ``hll_union_agg``.
     """
-    recs = distinct_records(records.select(*RECORD_KEY, "key", "timestamp"))
+    # The sketch leaves out empty keys but not their hashes.
+    key_hash = F.when(F.col("key").isNotNull(), F.xxhash64("key"))
+    recs = distinct_records(records.select(*RECORD_KEY, key_hash.alias("key_hash"), "timestamp"))
     return recs.groupBy("topic", utc_hour(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)).cast("double").alias("distinct_keys"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("key_hash", lg_k)).cast("double").alias("distinct_keys"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import delivery
 from tidemark.operators import offsets as ops
 from tidemark.plans.topics import records
-from tidemark.session import work_dir
+from tidemark.session import path_exists, work_dir
 from tidemark.sources.cursors import CURSOR_KEY, current_cursors
 from tidemark.sources.records import distinct_records
 from tidemark.sources.tables import read_table
@@ -161,7 +161,8 @@ def cursor_reset_to_offset(
     """
     log = log_dir or work_dir(spark, "cursor-log")
     base = commits(spark, tables_dir)
-    ops.reset_cursor_row(spark, base, group, topic, partition, offset).write.mode("append").parquet(log)
+    known = base.unionByName(spark.read.parquet(log)) if path_exists(spark, log) else base
+    ops.reset_cursor_row(spark, known, group, topic, partition, offset).write.mode("append").parquet(log)
     combined = base.unionByName(spark.read.parquet(log))
     return current_cursors(combined).select(*CURSOR_KEY, "committed_offset", "consumer_ts")
 

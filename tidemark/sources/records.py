@@ -11,6 +11,7 @@ by ``(topic, partition, offset)``.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterable
@@ -94,31 +95,64 @@ def archive_topic_stream(
     return reader.parquet(f"{archive}/{{{','.join(names)}}}").select(*RECORD_COLUMNS)
 
 
-def kafka_record_stream(
-    spark: SparkSession,
+def live_topic_options(
     bootstrap_servers: str,
     topics: Iterable[str] | None = None,
     pattern: str | None = None,
-    starting_offsets: str = "earliest",
-    max_offsets_per_trigger: int | None = None,
-) -> DataFrame:
-    """Subscribe to a live topic list or pattern through Spark's Kafka source.
-
-    Returns the same six record columns as an archive.  Needs the Kafka
-    connector on the class path.
+    partitions: Iterable[tuple[str, int]] | None = None,
+    starting_offsets: str | dict[tuple[str, int], int] = "earliest",
+) -> dict[str, str]:
+    """Options of Spark's Kafka source for one subscription: a topic list, a name pattern or assigned partitions.
+
+    ``starting_offsets`` is ``"earliest"``, ``"latest"`` or the next offset to
+    read per (topic, partition), as a cursor table holds them; partitions that
+    are not named there start at their earliest record.
     """
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("startingOffsets", starting_offsets)
-    )
-    if pattern is not None:
-        reader = reader.option("subscribePattern", pattern)
+    chosen = {"subscribe": topics, "subscribePattern": pattern, "assign": partitions}
+    if sum(value is not None for value in chosen.values()) != 1:
+        raise ValueError("name either topics, a pattern or partitions")
+
+    def by_topic(pairs: Iterable[tuple[tuple[str, int], int]]) -> dict[str, dict[str, int]]:
+        out: dict[str, dict[str, int]] = {}
+        for (topic, partition), value in pairs:
+            out.setdefault(topic, {})[str(partition)] = value
+        return out
+
+    options = {"kafka.bootstrap.servers": bootstrap_servers}
+    if topics is not None:
+        options["subscribe"] = ",".join(topics)
+    elif pattern is not None:
+        options["subscribePattern"] = pattern
     else:
-        reader = reader.option("subscribe", ",".join(topics or []))
+        partitions = list(partitions or [])
+        assigned_to = by_topic(((p, 0) for p in partitions))
+        options["assign"] = json.dumps({topic: sorted(map(int, numbers)) for topic, numbers in assigned_to.items()})
+        if isinstance(starting_offsets, dict):
+            # The source wants an offset for every assigned partition; -2 stands for the earliest.
+            starting_offsets = {p: -2 for p in partitions} | starting_offsets
+    if isinstance(starting_offsets, dict):
+        starting_offsets = json.dumps(by_topic(starting_offsets.items()))
+    return options | {"startingOffsets": starting_offsets}
+
+
+def live_records(spark: SparkSession, bootstrap_servers: str, **subscription) -> DataFrame:
+    """Everything a live topic holds now, as one batch with the six record columns.
+
+    ``subscription`` is that of :func:`live_topic_options`.  Needs the Kafka
+    connector on the class path, like the other functions on live topics.
+    """
+    options = live_topic_options(bootstrap_servers, **subscription)
+    return spark.read.format("kafka").options(**options).load().select(*RECORD_COLUMNS)
+
+
+def kafka_record_stream(
+    spark: SparkSession, bootstrap_servers: str, max_offsets_per_trigger: int | None = None, **subscription
+) -> DataFrame:
+    """Follow a live topic list, pattern or assigned partitions as a stream with the six record columns."""
+    options = live_topic_options(bootstrap_servers, **subscription)
     if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return reader.load().select(*RECORD_COLUMNS)
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return spark.readStream.format("kafka").options(**options).load().select(*RECORD_COLUMNS)
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
