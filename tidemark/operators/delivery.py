@@ -19,7 +19,7 @@ from tidemark.operators.sequence import (
     with_prior_max,
     with_running_count,
 )
-from tidemark.sources.cursors import CURSOR_KEY, distinct_commits
+from tidemark.sources.cursors import CURSOR_KEY, current_cursors, distinct_commits
 from tidemark.sources.records import RECORD_KEY, distinct_records
 
 PART = ["topic", "partition"]
@@ -126,3 +126,29 @@ def reread_counts(records: DataFrame, commits: DataFrame) -> DataFrame:
         *CURSOR_KEY, "records", (F.col("records") - F.col("read_once") - F.col("reread")).alias("unread"),
         "read_once", "reread", "most_reads",
     )
+
+
+def unread_expiry(records: DataFrame, commits: DataFrame, catalog: DataFrame) -> DataFrame:
+    """When retention removes what consumer groups have not read yet.
+
+    One row per group, topic on which it has committed, and partition of that
+    topic with records: ``unread`` records at or after the group's cursor (all
+    without one), ``first_expiry`` of the earliest of them to go, and
+    ``expired``, those that retention has already reached at the time of the
+    newest record.  Topics without a retention keep their records for ever.
+
+    Groups and retentions are joined to the records before they are counted, so
+    only counts travel.
+    """
+    stored = distinct_records(records.select(*RECORD_KEY, "timestamp"))
+    limits = catalog.select("topic", F.make_dt_interval(hours=F.col("retention_hours")).alias("kept_for"))
+    followers = commits.select("group_id", "topic").distinct()
+    cursors = current_cursors(commits).select(*CURSOR_KEY, "committed_offset")
+    now = records.agg(F.max("timestamp")).first()[0]
+    rows = stored.join(followers, "topic").join(cursors, CURSOR_KEY, "left").join(limits, "topic", "left")
+    is_unread = F.coalesce(F.col("offset") >= F.col("committed_offset"), F.lit(True))
+    expiry = F.when(is_unread, F.col("timestamp") + F.col("kept_for"))
+    return rows.groupBy(*CURSOR_KEY).agg(
+        F.count_if(is_unread).alias("unread"), F.min(expiry).alias("first_expiry"),
+        F.count_if(expiry <= F.lit(now)).alias("expired"),
+    )

@@ -132,14 +132,12 @@ def connections(lines: DataFrame) -> DataFrame:
 
 def collector_filter(lines: DataFrame) -> DataFrame:
     """Keep tcp/udp netstat lines (spaces squeezed) and non-idle top lines."""
-    tagged = with_tool(lines)
-    netstat = tagged.where(
-        (F.col("tool") == "netstat.pan") & F.regexp_like(F.col("line"), F.lit(NETSTAT_KEEP))
-    ).withColumn("line", squeeze_spaces(F.col("line")))
-    top = tagged.where(
-        (F.col("tool") == "top.processes") & ~F.regexp_like(F.col("line"), F.lit(TOP_IDLE))
+    line = F.col("line")
+    is_netstat, is_top = F.col("tool") == "netstat.pan", F.col("tool") == "top.processes"
+    kept = with_tool(lines).where(
+        (is_netstat & F.regexp_like(line, F.lit(NETSTAT_KEEP))) | (is_top & ~F.regexp_like(line, F.lit(TOP_IDLE)))
     )
-    return netstat.unionByName(top).select("line_id", "host", "tool", "line")
+    return kept.select("line_id", "host", "tool", F.when(is_netstat, squeeze_spaces(line)).otherwise(line).alias("line"))
 
 
 def normalize_lines(lines: DataFrame, time_col: str) -> DataFrame:

@@ -57,7 +57,7 @@ SELECT _id, first_name, last_name FROM cur WHERE address.city = 'Cedarmoor'
 
 def document_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The first ten current person documents in ``_id`` order."""
-    return ops.preview(ops.person_snapshot(writes(spark, tables_dir)), n)
+    return ops.preview(ops.person_snapshot(writes(spark, tables_dir), ["first_name", "last_name", "address"]), n)
 
 
 DOCUMENT_PREVIEW_SQL = _CURRENT + """
@@ -67,7 +67,7 @@ SELECT _id, first_name, last_name, address.city AS city FROM cur ORDER BY _id LI
 
 def distinct_document_field_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct first names across current person documents."""
-    return ops.distinct_values(ops.person_snapshot(writes(spark, tables_dir)), "first_name")
+    return ops.distinct_values(ops.person_snapshot(writes(spark, tables_dir), ["first_name"]), "first_name")
 
 
 DISTINCT_DOCUMENT_FIELD_VALUES_SQL = _CURRENT + "SELECT DISTINCT first_name FROM cur"
@@ -75,7 +75,7 @@ DISTINCT_DOCUMENT_FIELD_VALUES_SQL = _CURRENT + "SELECT DISTINCT first_name FROM
 
 def person_interest_counts_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current people per normalised city and interest."""
-    return ops.interest_counts(ops.person_snapshot(writes(spark, tables_dir)))
+    return ops.interest_counts(ops.person_snapshot(writes(spark, tables_dir), ["interests", "address"]))
 
 
 PERSON_INTEREST_COUNTS_BY_CITY_SQL = _CURRENT + """

@@ -264,3 +264,24 @@ SELECT group_id, topic, "partition", count("offset") AS records,
        coalesce(max(reads) FILTER (WHERE "offset" IS NOT NULL), 0) AS most_reads
 FROM n GROUP BY ALL
 """
+
+
+def unread_expiry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When retention removes each group's first unread record, and how many unread records are already past it."""
+    return delivery.unread_expiry(
+        records(spark, tables_dir), commits(spark, tables_dir), read_table(spark, tables_dir, "topic_catalog")
+    )
+
+
+UNREAD_EXPIRY_REPORT_SQL = _CURRENT + """
+, r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_records),
+u AS (SELECT g.group_id, r.*, committed_offset IS NULL OR "offset" >= committed_offset AS unread,
+             CASE WHEN unread THEN "timestamp" + to_hours(retention_hours) END AS expiry
+      FROM r JOIN (SELECT DISTINCT group_id, topic FROM cursor_commits) g USING (topic)
+      LEFT JOIN cc ON cc.group_id = g.group_id AND cc.topic = r.topic AND cc."partition" = r."partition"
+      LEFT JOIN topic_catalog c ON c.topic = r.topic)
+SELECT group_id, topic, "partition", count(*) FILTER (WHERE unread) AS unread,
+       min(expiry) AT TIME ZONE 'UTC' AS first_expiry,
+       count(*) FILTER (WHERE expiry <= (SELECT max("timestamp") FROM topic_records)) AS expired
+FROM u GROUP BY ALL
+"""
