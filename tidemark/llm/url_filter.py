@@ -29,12 +29,16 @@ def entry_periods(changes: DataFrame) -> DataFrame:
 
 
 def url_keys(url: Column) -> Column:
-    """Entries that would cover a URL: its host, all parent domains, and the host with each leading part of the path."""
+    """Entries that would cover a URL: its host, all parent domains, and the host with each leading part of the path.
+
+    Top-level domains are no entries, and an IPv4 address has no parents.
+    """
     rest = F.regexp_replace(F.trim(url), r"^(?i)[a-z][a-z0-9+.-]*:(?://)?|^//", "")
     place = F.regexp_replace(F.regexp_extract(rest, r"^[^?#]*", 0), r"^[^/]*@", "")
     host = F.lower(F.regexp_replace(F.substring_index(place, "/", 1), r"\.?(?::[0-9]*)?$", ""))
     labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    parents = F.when(host.rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), 1).otherwise(F.greatest(F.size(labels) - 1, F.lit(1)))
+    domains = F.transform(F.sequence(F.lit(1), parents), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     parts = F.filter(F.split(F.lower(F.substring(place, F.length(F.substring_index(place, "/", 1)) + 1, F.length(place))), "/"), lambda p: p != "")
     paths = F.when(
         F.size(parts) > 0,
