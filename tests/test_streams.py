@@ -279,3 +279,19 @@ def test_a_stopped_consumer_loses_no_record_of_files_out_of_order(spark, monkeyp
     audited = {r["offset"] for r in spark.read.parquet(f"{work}/out/audit").collect()}
     assert audited == {0, 1, 2, 3, 5, 6, 7, 9}
     assert spark.read.parquet(f"{work}/out/cursors").agg(F.max("committed_offset")).first()[0] == 10
+
+
+def test_a_late_reading_corrects_the_faults_printed_before(spark, capsys):
+    def line(ms, status):
+        return f'{{"tag":"t","sourceTime":{ms},"statusCode":{status},"value":1}}'
+
+    work, schema = _folder(spark), "line_id long, line string"
+    _land(spark, f"{work}/landing", 0, [(1, line(10, 0)), (2, line(20, 5)), (3, line(40, 7)), (4, line(50, 0)), (5, "no reading")], schema)
+    _land(spark, f"{work}/landing", 1, [(6, line(30, 0)), (7, line(60, 1)), (8, line(10, 2)), (9, line(70, '"x"'))], schema)
+    for checkpoint in ("ck", "ck"):
+        stream = line_jobs.landed_lines(spark, f"{work}/landing", schema=schema, max_files_per_trigger=1)
+        line_jobs.watch_sensor_faults(stream, f"{work}/out", f"{work}/{checkpoint}")
+    found = sorted(tuple(r) for r in line_jobs.read_sensor_faults(spark, f"{work}/out").collect())
+    assert found == [("t", 10, 30, 2, 5), ("t", 40, 50, 1, 7), ("t", 60, None, 1, 1)]
+    printed = [[c.strip() for c in row.strip("|").split("|")] for row in capsys.readouterr().out.splitlines() if row.startswith("|t ")]
+    assert printed == [["t", "20", "50", "2", "7"], ["t", "10", "30", "2", "5"], ["t", "40", "50", "1", "7"], ["t", "60", "NULL", "1", "1"]]

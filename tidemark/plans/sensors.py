@@ -134,3 +134,11 @@ cut AS (SELECT tag, v, h * 3600000 AS hour, least(until, (h + 1) * 3600000) - gr
 SELECT tag, make_timestamp(hour * 1000) AS hour, CAST(sum(ms) AS BIGINT) AS good_ms, sum(v * ms) / sum(ms) AS mean_value
 FROM cut WHERE ms > 0 GROUP BY tag, hour
 """
+
+SENSOR_FAULT_PERIODS_SQL = _TAGGED.replace("  QUALIFY", "    AND json_type(doc, '$.statusCode') IN ('BIGINT', 'UBIGINT')\n  QUALIFY") + """
+, s AS (SELECT *, status <> 0 AND coalesce(lag(status) OVER (PARTITION BY tag ORDER BY src), 0) = 0 AS starts FROM t),
+n AS (SELECT *, sum(starts::INT) OVER (PARTITION BY tag ORDER BY src) AS fault FROM s)
+SELECT tag, min(src) FILTER (WHERE status <> 0) AS fault_start, min(src) FILTER (WHERE status = 0) AS fault_end,
+       count(*) FILTER (WHERE status <> 0) AS readings, max(status) AS worst_status
+FROM n WHERE fault > 0 GROUP BY tag, fault
+"""
