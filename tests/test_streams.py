@@ -295,3 +295,23 @@ def test_a_late_reading_corrects_the_faults_printed_before(spark, capsys):
     assert found == [("t", 10, 30, 2, 5), ("t", 40, 50, 1, 7), ("t", 60, None, 1, 1)]
     printed = [[c.strip() for c in row.strip("|").split("|")] for row in capsys.readouterr().out.splitlines() if row.startswith("|t ")]
     assert printed == [["t", "20", "50", "2", "7"], ["t", "10", "30", "2", "5"], ["t", "40", "50", "1", "7"], ["t", "60", "NULL", "1", "1"]]
+
+
+def test_late_records_correct_the_facts_of_their_day(spark):
+    def reading(offset, ms, rest):
+        return _record("/srv/fleet:telemetry", 0, offset, f'{{"sourceTime":{ms}{rest}}}'.encode(), b"v1")
+
+    work, day = _folder(spark), 86_400_000
+    alert = [_record("/srv/fleet:alerts", 0, i, v, b"v1") for i, v in enumerate([b'{"level":"CRIT"}', b"broken"])]
+    _land(spark, f"{work}/log", 0, [reading(1, 5, ',"statusCode":0,"value":2'), reading(2, day, ""), *alert], RECORD_SCHEMA)
+
+    def facts(checkpoint):
+        record_jobs.fleet_daily_facts(record_stream(spark, f"{work}/log"), f"{work}/out", f"{work}/{checkpoint}")
+        return {(r["day"].isoformat(), *tuple(r)[2:]) for r in record_jobs.read_fleet_facts(spark, f"{work}/out").collect()}
+
+    second, alerts = ("1970-01-02", 1, 0, None, 0, 0), ("2026-02-02", 0, 0, None, 2, 1)
+    assert facts("ck") == {("1970-01-01", 1, 0, 2.0, 0, 0), second, alerts}
+    late = [reading(3, 9, ',"statusCode":4,"value":4'), reading(1, 5, ',"statusCode":0,"value":2'), reading(4, 1 << 62, "")]
+    _land(spark, f"{work}/log", 1, late, RECORD_SCHEMA)
+    corrected = {("1970-01-01", 2, 1, 3.0, 0, 0), second, alerts}
+    assert facts("ck") == corrected and facts("new") == corrected
