@@ -42,8 +42,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     judged = near_duplicates(docs).where("doc_id is not null").groupBy(*row).agg(F.min("kept").alias("kept"), F.count("*").alias("n"))
     leave = space.save(judged.where("not kept or n > 1").select(*row, "kept"))
     packed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct(docs.columns).alias("doc"))
-    firsts = packed.join(leave.where("kept").select(*row), row, "left_semi").dropDuplicates(row)
-    return packed.join(leave.select(*row), row, "left_anti").union(firsts).select("doc.*")
+    kept = packed.join(leave.select(*row), row, "left_anti")
+    repeated = leave.where("kept").select(*row)
+    if not repeated.isEmpty():
+        kept = kept.union(packed.join(repeated, row, "left_semi").dropDuplicates(row))
+    return kept.select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
