@@ -315,3 +315,26 @@ def test_late_records_correct_the_facts_of_their_day(spark):
     _land(spark, f"{work}/log", 1, late, RECORD_SCHEMA)
     corrected = {("1970-01-01", 2, 1, 3.0, 0, 0), second, alerts}
     assert facts("ck") == corrected and facts("new") == corrected
+
+
+def test_a_batch_does_not_look_up_what_earlier_batches_read(spark, monkeypatch):
+    work, lookups, read = _folder(spark), [], record_jobs.read_batches
+    monkeypatch.setattr(record_jobs, "read_batches", lambda spark, path, schema: lookups.append(path) or read(spark, path, schema))
+    for run, files in enumerate([[(5, 6), (0, 1), (9, 3)], [(12,), (10, 11)]]):
+        for i, offsets in enumerate(files):
+            _land(spark, f"{work}/log", 10 * run + i, [_record("/s:t", 0, o) for o in offsets], RECORD_SCHEMA)
+        stream = record_stream(spark, f"{work}/log", max_files_per_trigger=1)
+        record_jobs.count_then_commit(stream, f"{work}/out", f"{work}/ck", ["/s:t"], "g", archive=f"{work}/log")
+        assert len(lookups) == run
+    cursors = read(spark, f"{work}/out/cursors", record_jobs.CURSOR_SCHEMA).orderBy("_batch").collect()
+    assert [r["committed_offset"] for r in cursors] == [0, 3, 10, 10, 13]
+
+
+def test_a_repeated_batch_without_rows_replaces_the_rows_written_before(spark):
+    from tidemark.streaming.sinks import write_batch
+
+    folder = f"{_folder(spark)}/out"
+    rows = spark.createDataFrame([(1,), (2,)], "n int")
+    for batch in (rows, rows.where("n > 2")):
+        write_batch(batch, folder, "r", 0)
+    assert read_batches(spark, folder, "n int").count() == 0
