@@ -82,6 +82,13 @@ def test_sensor_counts_survive_a_restart(spark):
     assert {(r.statusCode, r["count"]) for r in spark.table("sensor_counts_b").collect()} == {(0, 3), (None, 4)}
 
 
+def test_sensor_counts_keep_their_few_rows_in_one_state_partition(spark):
+    work = _folder(spark)
+    _land(spark, f"{work}/landing", 0, [(SENSOR,)], "value string", fmt="text")
+    line_jobs.sensor_status_counts(spark, f"{work}/landing", f"{work}/landing", f"{work}/out", f"{work}/ck", table_name=None)
+    assert [name for name in os.listdir(f"{work}/ck/state/0") if name.isdigit()] == ["0"]
+
+
 def _record(topic, partition, offset, value=b"v", key=None, minute=0):
     return (key, value, topic, partition, offset, datetime(2026, 2, 2, 0, minute))
 
