@@ -345,3 +345,23 @@ def test_a_repeated_batch_without_rows_replaces_the_rows_written_before(spark):
     for batch in (rows, rows.where("n > 2")):
         write_batch(batch, folder, "r", 0)
     assert read_batches(spark, folder, "n int").count() == 0
+
+
+def test_a_large_batch_is_compared_with_the_archive_in_more_tasks(spark):
+    from tidemark.streaming.sinks import unseen_records
+
+    work, partitions = _folder(spark), spark.conf.get("spark.sql.shuffle.partitions")
+    # 100 records of one megabyte each, made up for this test; every record comes twice.
+    spark.range(200).selectExpr(
+        "cast(null as binary) key", "encode(repeat('x', 1000000), 'UTF-8') value", "'/s:t' topic", "0 partition",
+        "id div 2 offset", "timestamp'2026-02-02 10:00:00' timestamp",
+    ).write.parquet(f"{work}/batch")
+    batch = spark.read.parquet(f"{work}/batch")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        batch.where("offset < 3").distinct().write.partitionBy("topic").parquet(f"{work}/archive")
+        fresh = unseen_records(batch, f"{work}/archive").select("offset")
+        assert fresh.rdd.getNumPartitions() >= 3
+        assert sorted(r["offset"] for r in fresh.collect()) == list(range(3, 100))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
