@@ -365,3 +365,19 @@ def test_a_large_batch_is_compared_with_the_archive_in_more_tasks(spark):
         assert sorted(r["offset"] for r in fresh.collect()) == list(range(3, 100))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def test_batches_below_the_cursor_write_nothing(spark):
+    work = _folder(spark)
+    for i, offsets in enumerate([(0, 1), (2, 3), (4, 5), (6, 7), (8, 9)]):
+        _land(spark, f"{work}/log", i, [_record("/s:t", 0, o) for o in offsets], RECORD_SCHEMA)
+    commit = (1, "g", "/s:t", 0, 7, datetime(2026, 2, 2), datetime(2026, 2, 2))
+    record_jobs.consume_audit_commit(
+        spark, record_stream(spark, f"{work}/log", max_files_per_trigger=1), spark.createDataFrame([commit], record_jobs.COMMIT_SCHEMA),
+        f"{work}/out", f"{work}/ck", ["/s:t"], "g", archive=f"{work}/log",
+    )
+    for table in ("audit", "cursors"):
+        (run,) = [n for n in os.listdir(f"{work}/out/{table}") if n.startswith("_run=")]
+        assert sorted(n for n in os.listdir(f"{work}/out/{table}/{run}") if n[0] != ".") == ["_batch=0", "_batch=3", "_batch=4"]
+    assert sorted(r["offset"] for r in read_batches(spark, f"{work}/out/audit", "offset long").collect()) == [7, 8, 9]
+    assert record_jobs.read_cursors(spark, f"{work}/out").first()["committed_offset"] == 10
