@@ -17,7 +17,7 @@ from tidemark.sources.records import RECORD_SCHEMA, record_stream
 from tidemark.streaming import lines as line_jobs
 from tidemark.streaming import records as record_jobs
 from tidemark.streaming.runner import catch_up_and_stop
-from tidemark.streaming.sinks import read_batches
+from tidemark.streaming.sinks import append_new_records, read_batches
 
 
 def _folder(spark) -> str:
@@ -381,3 +381,20 @@ def test_batches_below_the_cursor_write_nothing(spark):
         assert sorted(n for n in os.listdir(f"{work}/out/{table}/{run}") if n[0] != ".") == ["_batch=0", "_batch=3", "_batch=4"]
     assert sorted(r["offset"] for r in read_batches(spark, f"{work}/out/audit", "offset long").collect()) == [7, 8, 9]
     assert record_jobs.read_cursors(spark, f"{work}/out").first()["committed_offset"] == 10
+
+
+def test_archiving_keeps_no_copy_of_a_batch(spark, monkeypatch):
+    work = _folder(spark)
+    rows = [(b"k", b"v", "t", 0, i, datetime(2026, 2, 2)) for i in range(20)]
+    _land(spark, f"{work}/landing", 0, rows + rows[:5], RECORD_SCHEMA)
+    kept = []
+
+    def append(batch, *args, **kwargs):
+        kept.append(batch.storageLevel.useMemory or batch.storageLevel.useDisk)
+        append_new_records(batch, *args, **kwargs)
+
+    monkeypatch.setattr(record_jobs, "append_new_records", append)
+    record_jobs.archive_records(record_stream(spark, f"{work}/landing"), f"{work}/archive", f"{work}/ck")
+    # A kept copy has a part for each task that read the files, however much their bytes unpack to.
+    assert kept == [False]
+    assert sorted(r["offset"] for r in record_jobs.read_archive(spark, f"{work}/archive").collect()) == list(range(20))
